@@ -83,7 +83,7 @@ def calendar(bounds: DataFrame, start: str = "start", end: str = "end") -> DataF
         F.date_format(d, "yyyy-MM").alias("year_month"),
         F.concat(F.year(d).cast("string"), F.lit("-Q"), F.quarter(d).cast("string")).alias("year_quarter"),
         dow.isin(1, 7).alias("is_weekend"),
-        ~dow.isin(1, 7).alias("is_weekday"),
+        (~dow.isin(1, 7)).alias("is_weekday"),
         (F.dayofmonth(d) == 1).alias("is_month_start"),
         (d == F.last_day(d)).alias("is_month_end"),
         F.date_sub(d, 1).alias("previous_day"),

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaar.operators import reports, staging
+from bazaar.operators import analytics, quality, reports, staging, warehouse
 from bazaar.operators.marts import churn as churn_mart
 from bazaar.operators.marts import cohorts, executive, performance, sales
 from bazaar.plans.star import Star
-from bazaar.sources.tables import RawTables
+from bazaar.session import work_dir
+from bazaar.sources.tables import RawTables, read_table
 
 # Reference date of the churn features when none is given: the day after the data's last month.
 DEFAULT_AS_OF = "2018-10-01"
@@ -282,3 +283,121 @@ def top_products_by_category(spark: SparkSession, base_dir: str, month: str = "2
 def sales_by_month_category_state(spark: SparkSession, base_dir: str) -> DataFrame:
     star = Star.load(spark, base_dir)
     return reports.sales_by_month_category_state(star.fact, star.customers, star.items, star.products)
+
+
+# --- data-quality checks ----------------------------------------------------------------------
+
+
+def _tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    return RawTables.load(spark, base_dir).by_name()
+
+
+def not_null_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.not_null_check(_tables(spark, base_dir))
+
+
+def unique_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.unique_check(_tables(spark, base_dir))
+
+
+def unique_combination_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.unique_combination_check(_tables(spark, base_dir))
+
+
+def relationship_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.relationship_check(_tables(spark, base_dir))
+
+
+def accepted_values_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.accepted_values_check(_tables(spark, base_dir))
+
+
+def accepted_range_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.accepted_range_check(_tables(spark, base_dir))
+
+
+def expression_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.expression_check(Star.load(spark, base_dir).fact)
+
+
+def payment_reconciliation(spark: SparkSession, base_dir: str, tolerance: float = 10) -> DataFrame:
+    return quality.payment_reconciliation(Star.load(spark, base_dir).fact, tolerance)
+
+
+def source_freshness(spark: SparkSession, base_dir: str, as_of: str | None = None) -> DataFrame:
+    return quality.source_freshness(read_table(spark, base_dir, "load_ledger"), as_of)
+
+
+def stale_tables(spark: SparkSession, base_dir: str, as_of: str = "2018-11-15") -> DataFrame:
+    return quality.stale_tables(Star.load(spark, base_dir).fact, as_of)
+
+
+# Columns an analysis of orders needs, and those of them that must never be NULL.
+ORDER_REQUIRED = (
+    "order_id",
+    "customer_id",
+    "order_status",
+    "order_purchase_timestamp",
+    "order_delivered_customer_date",
+)
+ORDER_NON_NULL = ("order_id", "customer_id", "order_purchase_timestamp")
+
+
+def require_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    orders = read_table(spark, base_dir, "orders_raw")
+    return quality.require_columns(orders, "orders_raw", ORDER_REQUIRED, ORDER_NON_NULL)
+
+
+def row_count_check(spark: SparkSession, base_dir: str, lo: int = 90000, hi: int = 150000) -> DataFrame:
+    r = RawTables.load(spark, base_dir)
+    orders = warehouse.known_customer_orders(r.orders, r.customers)
+    return quality.row_count_between(orders, "order_fact", lo, hi)
+
+
+def mostly_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.mostly_check(Star.load(spark, base_dir).fact)
+
+
+def mean_check(spark: SparkSession, base_dir: str, lo: float = 100, hi: float = 300) -> DataFrame:
+    return quality.mean_between(Star.load(spark, base_dir).fact, "total_order_value", lo, hi)
+
+
+def failure_severity_store(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Grade the payment reconciliation test and store its failing rows under ``store_dir``.
+
+    Without ``store_dir`` the rows go to a new folder under the session's checkpoint folder.
+    """
+    fact = Star.load(spark, base_dir).fact
+    failing = quality.expression_is_true(
+        fact, quality.payment_difference(fact) < quality.RECONCILIATION_TOLERANCE
+    ).select("order_id", "total_order_value", "total_payment_value")
+    target = store_dir or f"{work_dir(spark, 'failures')}/payment_reconciliation"
+    return quality.graded_failures(failing, "payment_reconciliation", target)
+
+
+def run_quality_suites(spark: SparkSession, base_dir: str) -> DataFrame:
+    star = Star.load(spark, base_dir)
+    return quality.run_suite(spark, quality.declared_tests(star.raw.by_name(), star.fact))
+
+
+# --- approximate aggregates and models --------------------------------------------------------
+
+
+def approx_distinct_buyers(spark: SparkSession, base_dir: str) -> DataFrame:
+    r = RawTables.load(spark, base_dir)
+    return analytics.approx_distinct_buyers(r.orders, r.customers)
+
+
+def delivery_time_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    r = RawTables.load(spark, base_dir)
+    return analytics.delivery_time_quantiles(r.orders, r.customers)
+
+
+def customer_value_clusters(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    r = RawTables.load(spark, base_dir)
+    return analytics.customer_value_clusters(r.orders, r.customers, r.items, as_of)
+
+
+def churn_model(spark: SparkSession, base_dir: str, cutoff: str = "2018-03-01") -> DataFrame:
+    r = RawTables.load(spark, base_dir)
+    return analytics.churn_model(r.orders, r.customers, r.items, r.reviews, cutoff)

@@ -42,3 +42,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         current = tempfile.mkdtemp(prefix="bazaar-checkpoint-")
     sc.setCheckpointDir(current)
     return current
+
+
+def work_dir(spark: SparkSession, purpose: str) -> str:
+    """A new folder for one run's stored results, under the session's checkpoint folder."""
+    import uuid
+
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/bazaar-{purpose}-{uuid.uuid4().hex[:12]}"
