@@ -13,6 +13,7 @@ from bazaar.operators.marts import churn as churn_mart
 from bazaar.operators.marts import cohorts, executive, performance, sales
 from bazaar.plans.star import Star
 from bazaar.session import work_dir
+from bazaar.sources import landing
 from bazaar.sources.tables import RawTables, read_table
 
 # Reference date of the churn features when none is given: the day after the data's last month.
@@ -401,3 +402,17 @@ def customer_value_clusters(spark: SparkSession, base_dir: str, as_of: str = DEF
 def churn_model(spark: SparkSession, base_dir: str, cutoff: str = "2018-03-01") -> DataFrame:
     r = RawTables.load(spark, base_dir)
     return analytics.churn_model(r.orders, r.customers, r.items, r.reviews, cutoff)
+
+
+# --- loading landing files --------------------------------------------------------------------
+
+
+def ingest_landing_files(spark: SparkSession, base_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load the landing manifest's files into raw tables under ``warehouse_dir``; status per file.
+
+    Without ``warehouse_dir`` the tables go to a new folder under the session's checkpoint folder.
+    """
+    target = warehouse_dir or work_dir(spark, "landing")
+    return landing.load_landing(
+        spark, read_table(spark, base_dir, "landing_files"), read_table(spark, base_dir, "load_ledger"), target
+    )
