@@ -7,13 +7,16 @@ and composes the operators into one lazy plan; nothing is collected here.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bazaar.operators import analytics, quality, reports, staging, warehouse
 from bazaar.operators.marts import churn as churn_mart
 from bazaar.operators.marts import cohorts, executive, performance, sales
+from bazaar.plans import build
 from bazaar.plans.star import Star
 from bazaar.session import work_dir
-from bazaar.sources import landing
+from bazaar.sources import landing, storage
+from bazaar.streaming import landing_stream
 from bazaar.sources.tables import RawTables, read_table
 
 # Reference date of the churn features when none is given: the day after the data's last month.
@@ -416,3 +419,165 @@ def ingest_landing_files(spark: SparkSession, base_dir: str, warehouse_dir: str
     return landing.load_landing(
         spark, read_table(spark, base_dir, "landing_files"), read_table(spark, base_dir, "load_ledger"), target
     )
+
+
+# --- stored tables, incremental builds and exports --------------------------------------------
+
+
+def build_warehouse(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Store the star schema under ``folder`` (default: a new folder under the checkpoint folder)."""
+    return build.build_warehouse(spark, RawTables.load(spark, base_dir), folder or work_dir(spark, "warehouse"))
+
+
+UPSERT_COLUMNS = (
+    "order_id",
+    "order_status",
+    "order_purchase_timestamp",
+    "total_order_value",
+    "total_payment_value",
+    "payment_types",
+    "review_score",
+    "is_on_time_delivery",
+    "has_payment_mismatch",
+)
+
+
+def order_fact_upsert(
+    spark: SparkSession,
+    base_dir: str,
+    cutoff: str = "2018-01-01 00:00:00",
+    lookback_days: int = 0,
+    folder: str | None = None,
+) -> DataFrame:
+    """Store the fact up to ``cutoff``, then bring it up to date with one incremental run."""
+    root = folder or work_dir(spark, "upsert")
+    raw = RawTables.load(spark, base_dir)
+    fact_path = f"{root}/order_fact"
+    build.initial_fact(spark, raw, fact_path, cutoff)
+    build.upsert_fact(spark, raw, fact_path, f"{root}/_staging", lookback_days)
+    return build.stored_fact(spark, fact_path).select(*UPSERT_COLUMNS)
+
+
+def _landing_inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, base_dir, "landing_files"), read_table(spark, base_dir, "load_ledger")
+
+
+def current_orders_upsert(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Replay the landing batches, keeping the latest version of every order."""
+    wh = folder or work_dir(spark, "current-orders")
+    files, ledger = _landing_inputs(spark, base_dir)
+    landing_stream.replay_batches(spark, files, ledger, wh, [landing_stream.merge_current_orders])
+    return landing_stream.current_orders(spark, wh)
+
+
+def streaming_daily_sales(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Replay the landing batches, keeping daily order counts and revenue up to date."""
+    wh = folder or work_dir(spark, "daily-sales")
+    files, ledger = _landing_inputs(spark, base_dir)
+    landing_stream.replay_batches(
+        spark, files, ledger, wh, [landing_stream.merge_current_orders, landing_stream.refresh_daily_sales]
+    )
+    return spark.read.parquet(f"{wh}/{landing_stream.DAILY_SALES}").select(
+        "purchase_date", "orders", "delivered_orders", "canceled_orders", "revenue"
+    )
+
+
+def incremental_fact_refresh(
+    spark: SparkSession, base_dir: str, lookback_days: int = 0, folder: str | None = None
+) -> DataFrame:
+    """Replay the landing batches, refreshing the stored fact incrementally after each one."""
+    wh = folder or work_dir(spark, "fact-refresh")
+    files, ledger = _landing_inputs(spark, base_dir)
+
+    def refresh(s: SparkSession, w: str, _loaded: DataFrame) -> None:
+        landing_stream.refresh_fact(s, w, lookback_days)
+
+    landing_stream.replay_batches(spark, files, ledger, wh, [landing_stream.merge_current_orders, refresh])
+    return build.stored_fact(spark, f"{wh}/{landing_stream.ORDER_FACT}").select(
+        "order_id",
+        "customer_id",
+        "order_status",
+        "order_purchase_timestamp",
+        "order_delivered_customer_date",
+        "total_order_value",
+        "total_payment_value",
+        "review_score",
+        "has_payment_mismatch",
+    )
+
+
+def backup_tables(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Export every raw table as gzip CSV with a header under ``<folder>/raw/<table>/``."""
+    target = folder or work_dir(spark, "backup")
+    return storage.backup_tables(RawTables.load(spark, base_dir).by_name(), target)
+
+
+def export_results(
+    spark: SparkSession, base_dir: str, folder: str | None = None, formats=("csv", "parquet", "xlsx")
+) -> DataFrame:
+    """Write the sales-by-state report as CSV and Parquet; other formats are skipped."""
+    target = folder or work_dir(spark, "export")
+    return storage.export(sales_by_state(spark, base_dir), target, "sales_by_state", formats)
+
+
+def table_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row count, columns, schema, stored bytes and last change per raw table."""
+    from bazaar.sources.schemas import RAW_TABLES
+    from bazaar.sources.tables import table_path
+
+    return storage.table_statistics({t: spark.read.parquet(table_path(base_dir, t)) for t in RAW_TABLES})
+
+
+def nightly_refresh(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """The daily run: freshness gate, landing load, star build, marts, declared tests; a report.
+
+    Returns one row per step with its status and a row count or failure count, so a scheduler
+    can alert on it. Steps after a failed gate still run, and report the gate's outcome.
+    """
+    root = (folder or work_dir(spark, "nightly")).rstrip("/")
+    report: list[tuple[str, str, int]] = []
+
+    def record(step: str, status: str, n: int) -> None:
+        report.append((step, status, int(n)))
+
+    fresh = source_freshness(spark, base_dir)
+    stale = fresh.filter(F.col("status") == "error").count()
+    record("freshness_gate", "warn" if stale else "pass", stale)
+    loads = ingest_landing_files(spark, base_dir, f"{root}/landing")
+    failed = loads.filter(F.col("status") == "failed").count()
+    record("landing_load", "warn" if failed else "pass", loads.filter(F.col("status") == "loaded").count())
+    built = build_warehouse(spark, base_dir, f"{root}/warehouse")
+    record("build_warehouse", "pass", built.agg(F.sum("row_count")).first()[0] or 0)
+    star = Star.load(spark, base_dir)
+    fact = build.stored_fact(spark, f"{root}/warehouse/order_fact")
+    customers = spark.read.parquet(f"{root}/warehouse/customer_dimension")
+    products = spark.read.parquet(f"{root}/warehouse/product_dimension")
+    sellers = spark.read.parquet(f"{root}/warehouse/seller_dimension")
+    daily = sales.sales_daily(fact, customers, star.items, products)
+    quarterly = cohorts.retention_quarterly(customers, fact)
+    churn = churn_mart.churn_risk(customers, fact, DEFAULT_AS_OF)
+    marts = {
+        "sales_daily": daily,
+        "sales_monthly": sales.sales_monthly(daily),
+        "customer_cohorts": cohorts.customer_cohorts(customers, fact),
+        "retention_monthly": cohorts.retention_monthly(customers, fact),
+        "retention_quarterly": quarterly,
+        "unit_economics": cohorts.unit_economics(quarterly),
+        "churn_risk": churn,
+        "product_performance": performance.product_performance(fact, star.items, products, sellers),
+        "category_performance": performance.category_performance(
+            star.raw.items, star.raw.products, star.raw.orders, star.raw.reviews
+        ),
+        "geographic_performance": performance.geographic_performance(customers, fact),
+        "executive_summary": executive.executive_summary(fact, customers, star.items, products, quarterly, churn),
+    }
+    for name, df in marts.items():
+        path = f"{root}/marts/{name}"
+        df.write.mode("overwrite").parquet(path)
+        record(f"mart:{name}", "pass", spark.read.parquet(path).count())
+    suite = quality.run_suite(spark, quality.declared_tests(star.raw.by_name(), fact)).persist()
+    for status in ("fail", "warn", "error"):
+        n = suite.filter(F.col("status") == status).count()
+        record(f"tests:{status}", "fail" if (status == "fail" and n) else "pass", n)
+    suite.unpersist()
+    return spark.createDataFrame(report, "step string, status string, rows bigint")

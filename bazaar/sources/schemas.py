@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql.types import StructType
 
 # Raw table name -> Spark DDL of its columns, in file order.
@@ -58,4 +60,6 @@ def raw_schema(table: str) -> StructType:
 
 
 def ddl_columns(ddl: str) -> list[str]:
-    return [f.name for f in StructType.fromDDL(ddl).fields]
+    """Column names of a DDL string, without needing a Spark session."""
+    parts = re.split(r",\s*(?![^()]*\))", ddl)
+    return [p.strip().split(" ")[0] for p in parts if p.strip()]
