@@ -477,8 +477,10 @@ def streaming_daily_sales(spark: SparkSession, base_dir: str, folder: str | None
     landing_stream.replay_batches(
         spark, files, ledger, wh, [landing_stream.merge_current_orders, landing_stream.refresh_daily_sales]
     )
-    return spark.read.parquet(f"{wh}/{landing_stream.DAILY_SALES}").select(
-        "purchase_date", "orders", "delivered_orders", "canceled_orders", "revenue"
+    return storage.read_or_empty(
+        spark,
+        f"{wh}/{landing_stream.DAILY_SALES}",
+        "purchase_date date, orders bigint, delivered_orders bigint, canceled_orders bigint, revenue decimal(18,2)",
     )
 
 
@@ -493,16 +495,12 @@ def incremental_fact_refresh(
         landing_stream.refresh_fact(s, w, lookback_days)
 
     landing_stream.replay_batches(spark, files, ledger, wh, [landing_stream.merge_current_orders, refresh])
-    return build.stored_fact(spark, f"{wh}/{landing_stream.ORDER_FACT}").select(
-        "order_id",
-        "customer_id",
-        "order_status",
-        "order_purchase_timestamp",
-        "order_delivered_customer_date",
-        "total_order_value",
-        "total_payment_value",
-        "review_score",
-        "has_payment_mismatch",
+    return storage.read_or_empty(
+        spark,
+        f"{wh}/{landing_stream.ORDER_FACT}",
+        "order_id string, customer_id string, order_status string, order_purchase_timestamp timestamp_ntz, "
+        "order_delivered_customer_date timestamp_ntz, total_order_value decimal(18,2), "
+        "total_payment_value decimal(18,2), review_score double, has_payment_mismatch boolean",
     )
 
 
