@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm import language
+from bazaar.llm import language, line_dedup
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,3 +18,15 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
         F.col("language.score").alias("score"),
         F.col("language.bits_per_byte").alias("bits_per_byte"),
     )
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Line counts and a digest of every document after lines shared by many have gone."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(docs).select(
+        "doc_id",
+        "line_report.n_lines",
+        "line_report.n_dropped",
+        F.sha2("text", 256).alias("kept_sha256"),
+        "line_report.most_docs",
+    )
