@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm import language, line_dedup
+from bazaar.llm import bpe, language, line_dedup, packing, token_counts
+
+
+def tokenizer(name: str) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,3 +37,35 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
         F.sha2("text", 256).alias("kept_sha256"),
         "line_report.most_docs",
     )
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact token count of every document, and how much of it fits a window of 2,048 tokens."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    count = token_counts.token_counts(tokenizer("word_bpe_49k.json"), budget=2048)
+    return docs.withColumn("count", count("text")).select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        "count.n_tokens",
+        (F.col("count.n_tokens") > 2048).alias("over_limit"),
+        "count.fitting_chars",
+    )
+
+
+def document_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    path = tokenizer("word_bpe_49k.json")
+    return docs.select("doc_id", bpe.encode(path)("text").alias("ids")).select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(bpe.decode(path)("ids"), 256).alias("decoded_sha256"),
+    )
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of every document lies in windows of 1,024 tokens."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    pieces = packing.cut(docs, tokenizer("byte_bpe_50k.json"))
+    return packing.place(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
