@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm import bpe, language, line_dedup, packing, token_counts
+from bazaar.llm import bpe, language, line_dedup, near_duplicates, packing, token_counts
 
 
 def tokenizer(name: str) -> str:
@@ -69,3 +69,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     pieces = packing.cut(docs, tokenizer("byte_bpe_50k.json"))
     return packing.place(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near duplicates that every document belongs to."""
+    return near_duplicates.near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))
