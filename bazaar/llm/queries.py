@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm import bpe, language, line_dedup, near_duplicates, packing, token_counts
+from bazaar.llm import bpe, language, line_dedup, near_duplicates, packing, token_counts, warc
 
 
 def tokenizer(name: str) -> str:
@@ -74,3 +74,11 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near duplicates that every document belongs to."""
     return near_duplicates.near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The record of every page, read back from compressed web archives."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    return warc.archived(pages, payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
+    )
