@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm import bpe, language, line_dedup, near_duplicates, packing, token_counts, warc
+from bazaar.llm import bpe, language, line_dedup, near_duplicates, packing, token_counts, url_rules, warc
 
 
 def tokenizer(name: str) -> str:
@@ -82,3 +82,19 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return warc.archived(pages, payloads=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
     )
+
+
+# Hosts and paths whose pages are taken or left out by hand.
+URL_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to take each page, by its address."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url")
+    return url_rules.judge(pages, URL_RULES).select("page_id", "judged.*")
