@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm import bpe, language, line_dedup, near_duplicates, packing, token_counts, url_rules, warc
+from bazaar.llm import (
+    bpe,
+    hash_forest,
+    language,
+    line_dedup,
+    near_duplicates,
+    packing,
+    threshold_search,
+    token_counts,
+    url_rules,
+    warc,
+)
 
 
 def tokenizer(name: str) -> str:
@@ -98,3 +109,15 @@ def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Whether to take each page, by its address."""
     pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url")
     return url_rules.judge(pages, URL_RULES).select("page_id", "judged.*")
+
+
+def largest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth vector, the 20 others of largest inner product in whole numbers."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return threshold_search.largest_products(vectors, F.col("vec_id") % 20 == 0)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth vector, 20 others of about the largest inner product."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return hash_forest.nearest(vectors, F.col("vec_id") % 20 == 0)
