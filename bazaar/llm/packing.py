@@ -9,53 +9,48 @@ packs its own share of the pieces in one pass over sorted rows, and shares are d
 from __future__ import annotations
 
 import functools
-import re
+import json
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+# How byte-level vocabularies of this kind split a text into words.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Bytes that stand for themselves in a vocabulary's strings; the others follow from U+0100 on.
+PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
-class ChunkEncoder:
-    """Token ids of whole texts from a byte-level ``tokenizers`` file.
+@functools.cache
+def byte_encoder(path: str) -> tiktoken.Encoding:
+    """The vocabulary of a byte-level ``tokenizers`` file for ``tiktoken``, which encodes faster.
 
-    The file's rules always start a new word where white space follows other characters. Texts are
-    cut there, and the ids of recent chunks are kept, as words recur.
+    A token's id is its merge rank there, as ids follow the merges. Special tokens inside texts count
+    as such.
     """
+    with open(path, encoding="utf-8") as f:
+        spec = json.load(f)
+    others = (b for b in range(256) if b not in PRINTABLE)
+    value = {chr(b): b for b in PRINTABLE} | {chr(256 + i): b for i, b in enumerate(others)}
+    ranks = {bytes(value[c] for c in token): i for token, i in spec["model"]["vocab"].items()}
+    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+    return tiktoken.Encoding(path, pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
 
-    _run = re.compile(r"\s[ \n]|\0")
-    _chunk = regex.compile(r"\p{White_Space}*\P{White_Space}+|\p{White_Space}+")
-
-    def __init__(self, path: str):
-        tokenizer = Tokenizer.from_file(path)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-
-        @functools.lru_cache(1 << 18)
-        def ids(chunk: str) -> bytes:
-            return np.array(tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
-
-        self._ids = ids
 
-    def encode(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit bytes."""
-        if self._run.search(text):
-            chunks = self._chunk.findall(text)
-        else:
-            chunks = text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
-        return b"".join(map(self._ids, chunks))
-
-
-@functools.cache
-def chunk_encoder(path: str) -> ChunkEncoder:
-    return ChunkEncoder(path)
+def encode(path: str, text: str) -> bytes:
+    """Token ids of a text as little-endian unsigned 32-bit bytes."""
+    try:
+        ids = byte_encoder(path).encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # a run of white space too long for its pattern matcher
+        ids = np.array(Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids)
+    return ids.astype("<u4").tobytes()
 
 
 class OpenWindows:
@@ -109,13 +104,13 @@ def cut(docs: DataFrame, path: str, window: int = 1024, separator: int = 0) -> D
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, end = chunk_encoder(path), separator.to_bytes(4, "little")
+        end = separator.to_bytes(4, "little")
         for batch in batches:
             for at in range(0, len(batch), 500):
                 rows = []
                 part = batch.slice(at, 500)
                 for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"]):
-                    ids = own.encode(text.as_py() or "") + end
+                    ids = encode(path, text.as_py() or "") + end
                     n = len(ids) // 4
                     for start in range(0, n, window):
                         piece = ids[4 * start : 4 * (start + window)]

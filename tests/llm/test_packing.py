@@ -21,14 +21,14 @@ def path():
     return os.path.join(folder, "byte_bpe_50k.json")
 
 
-def test_chunks_encode_as_whole_texts(path):
+def test_ids_are_those_of_the_vocabulary_file(path):
     rng = random.Random(2)
-    library, own = Tokenizer.from_file(path), packing.chunk_encoder(path)
+    library = Tokenizer.from_file(path)
     words = ["the", "Thing", "don't", "12,5", "é", "̈a", "<|endoftext|>", "!!", "中文", "\0", "'s"]
-    for _ in range(3000):
-        text = "".join(rng.choice(words) + rng.choice(SPACES) for _ in range(rng.randrange(9)))
+    texts = ["".join(rng.choice(words) + rng.choice(SPACES) for _ in range(rng.randrange(9))) for _ in range(3000)]
+    for text in [*texts, " " * 2_000_000 + "x", "a" * 100_000]:
         ids = library.encode(text, add_special_tokens=False).ids
-        assert np.frombuffer(own.encode(text), "<u4").tolist() == ids, repr(text)
+        assert np.frombuffer(packing.encode(path, text), "<u4").tolist() == ids, repr(text[:50])
 
 
 def test_tightest_window():
