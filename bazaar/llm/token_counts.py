@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from bazaar.llm.word_vocabulary import WordVocabulary, chunks, word_vocabulary
 
 SHARED = 48
-MEMO = 1 << 18
+MEMO = 1 << 19
 NONE = -1
 
 
@@ -32,6 +32,7 @@ class PrefixCounter:
         self._reachable: dict[int, bool] = {}
         self._memo: dict[str, tuple[int, int]] = {}
         self._apart = functools.lru_cache(MEMO)(self._stay_apart)
+        self.count_word = functools.lru_cache(MEMO)(self._count_word)
         self.count_chunk = functools.lru_cache(MEMO)(self._count_chunk)
 
     def _stay_apart(self, left: int, right: int, before: int = 1 << 60) -> bool:
@@ -83,7 +84,7 @@ class PrefixCounter:
             states.append(state)
         return states
 
-    def count_word(self, word: str) -> int:
+    def _count_word(self, word: str) -> int:
         return self._last(word, self._states(word), len(word), self.vocabulary.end)[0]
 
     def _count_chunk(self, chunk: str) -> int:

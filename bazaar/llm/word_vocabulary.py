@@ -6,6 +6,7 @@ import functools
 import json
 import re
 
+import regex
 from tokenizers import Tokenizer
 
 
@@ -28,10 +29,13 @@ class WordVocabulary:
         self.merges = {(self.ids[a], self.ids[b]): (rank, self.ids[a + b]) for rank, (a, b) in enumerate(pairs)}
         self._special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         tokenizer = Tokenizer.from_file(path)
+        self._plain = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self._normal, self._split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
 
     def words(self, text: str) -> list[str]:
         """Words of a text in normal form, each with one letter for each of its bytes."""
+        if text.isascii() and text.isprintable():  # these letters are their own bytes
+            return self._plain.findall(text.lower())
         return [word for word, _ in self._split(self._normal(text))]
 
     def parts(self, text: str) -> list[str]:
