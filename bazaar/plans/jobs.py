@@ -463,25 +463,21 @@ def _landing_inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, Data
 
 
 def current_orders_upsert(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
-    """Replay the landing batches, keeping the latest version of every order."""
+    """Load all waiting landing files and keep the latest version of every order."""
     wh = folder or work_dir(spark, "current-orders")
     files, ledger = _landing_inputs(spark, base_dir)
-    landing_stream.replay_batches(spark, files, ledger, wh, [landing_stream.merge_current_orders])
+    landing_stream.process_batch(spark, files, ledger, wh, [landing_stream.merge_current_orders])
     return landing_stream.current_orders(spark, wh)
 
 
 def streaming_daily_sales(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
-    """Replay the landing batches, keeping daily order counts and revenue up to date."""
+    """Load all waiting landing files and bring daily order counts and revenue up to date."""
     wh = folder or work_dir(spark, "daily-sales")
     files, ledger = _landing_inputs(spark, base_dir)
-    landing_stream.replay_batches(
+    landing_stream.process_batch(
         spark, files, ledger, wh, [landing_stream.merge_current_orders, landing_stream.refresh_daily_sales]
     )
-    return storage.read_or_empty(
-        spark,
-        f"{wh}/{landing_stream.DAILY_SALES}",
-        "purchase_date date, orders bigint, delivered_orders bigint, canceled_orders bigint, revenue decimal(18,2)",
-    )
+    return landing_stream.daily_sales(spark, wh)
 
 
 def incremental_fact_refresh(
