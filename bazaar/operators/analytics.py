@@ -25,7 +25,8 @@ from bazaar.operators.staging import clean_customers
 from bazaar.operators.warehouse import known_customer_orders
 
 # Relative standard deviation of the distinct-buyer sketch (1% keeps every group within 5%).
-BUYERS_RSD = 0.01
+# Sketches of 2**14 registers: exact for small groups, within about 1% for large ones.
+BUYERS_LOG_REGISTERS = 14
 # Rank accuracy of the quantile summaries: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10000
 QUANTILES = (0.5, 0.9, 0.99)
@@ -36,14 +37,18 @@ def _orders_with_buyer(orders_raw: DataFrame, customers_raw: DataFrame) -> DataF
     return known_customer_orders(orders_raw, customers_raw).join(customers, "customer_id")
 
 
-def approx_distinct_buyers(orders_raw: DataFrame, customers_raw: DataFrame, rsd: float = BUYERS_RSD) -> DataFrame:
+def approx_distinct_buyers(
+    orders_raw: DataFrame, customers_raw: DataFrame, log_registers: int = BUYERS_LOG_REGISTERS
+) -> DataFrame:
     """Orders and an estimate of distinct persons per purchase month and customer state."""
     return (
         _orders_with_buyer(orders_raw, customers_raw)
         .groupBy(month_start("order_purchase_timestamp").alias("month"), "customer_state")
         .agg(
             F.count(F.lit(1)).alias("orders"),
-            F.approx_count_distinct("customer_unique_id", rsd).cast("double").alias("approx_buyers"),
+            F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("customer_unique_id", log_registers)), F.lit(0))
+            .cast("double")
+            .alias("approx_buyers"),
         )
     )
 
@@ -156,13 +161,17 @@ def churn_training_set(
     """Per buyer active before ``cutoff``: history features and the churn label.
 
     The label is 1 when the buyer places no order in the ``horizon_days`` days from the cutoff.
-    Only orders before the cutoff feed the features, so nothing from the label window leaks in.
+    Only orders, deliveries and reviews dated before the cutoff feed the features, so nothing from
+    the label window leaks in.
     """
     from bazaar.operators.warehouse import review_rollup
 
     ref = F.to_date(F.lit(str(cutoff)))
     orders = _orders_with_buyer(orders_raw, customers_raw).withColumn("_d", F.to_date("order_purchase_timestamp"))
-    before = orders.filter(F.col("_d") < ref)
+    delivered = F.to_date("order_delivered_customer_date") < ref
+    before = orders.filter(F.col("_d") < ref).withColumn(
+        "delivery_delay_days", F.when(delivered, F.col("delivery_delay_days"))
+    )
     after = (
         orders.filter((F.col("_d") >= ref) & (F.col("_d") < F.date_add(ref, horizon_days)))
         .select("customer_unique_id")
@@ -170,7 +179,8 @@ def churn_training_set(
         .withColumn("_returned", F.lit(1))
     )
     value = items_raw.groupBy("order_id").agg(F.sum(F.col("price") + F.col("freight_value")).alias("_value"))
-    reviews = review_rollup(reviews_raw).select("order_id", "review_score")
+    known_reviews = reviews_raw.filter(F.to_date("review_creation_date") < ref)
+    reviews = review_rollup(known_reviews).select("order_id", "review_score")
     hist = (
         before.join(value, "order_id", "left")
         .join(reviews, "order_id", "left")

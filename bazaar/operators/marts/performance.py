@@ -50,7 +50,7 @@ def product_performance(
 ) -> DataFrame:
     """Per product, purchase month, seller state and seller tier: sales, reviews, delivery, ranks.
 
-    ``total_items_sold`` sums the item line numbers, so a line numbered 3 counts as three units.
+    ``total_items_sold`` counts item lines, as each unit of a product has a line of its own.
     """
     f = fact.filter(~F.col("order_status").isin(*exclude_statuses)).select(
         "order_id",
@@ -100,8 +100,8 @@ def product_performance(
         F.avg("total_item_value").cast("double").alias("avg_item_value"),
         F.sum("price").cast(MONEY).alias("total_price"),
         F.sum("freight_value").cast(MONEY).alias("total_freight"),
-        F.sum("order_item_id").cast("bigint").alias("total_items_sold"),
-        F.avg("order_item_id").alias("avg_items_per_order"),
+        F.count(F.lit(1)).alias("total_items_sold"),
+        ratio(F.count(F.lit(1)), F.count_distinct("order_id")).cast("double").alias("avg_items_per_order"),
         F.avg("review_score").alias("avg_review_score"),
         count_if(sentiment == "positive").alias("positive_reviews"),
         count_if(sentiment == "neutral").alias("neutral_reviews"),

@@ -10,7 +10,7 @@ group together).
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -219,25 +219,27 @@ def accepted_values_check(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def _range_inputs(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def _range_input(tables: Mapping[str, DataFrame], table: str) -> DataFrame:
+    """A cleaned table as the range checks see it."""
     from bazaar.operators import staging
 
-    return {
-        "orders_raw": staging.clean_orders(tables["orders_raw"]).filter(F.col("order_delivered_customer_date").isNotNull()),
-        "order_items_raw": staging.clean_order_items(tables["order_items_raw"]),
-        "order_payments_raw": staging.clean_payments(tables["order_payments_raw"]),
-        "products_raw": staging.clean_products(tables["products_raw"]),
-        "order_reviews_raw": staging.clean_reviews(tables["order_reviews_raw"]),
+    if table == "orders_raw":
+        return staging.clean_orders(tables[table]).filter(F.col("order_delivered_customer_date").isNotNull())
+    clean = {
+        "order_items_raw": staging.clean_order_items,
+        "order_payments_raw": staging.clean_payments,
+        "products_raw": staging.clean_products,
+        "order_reviews_raw": staging.clean_reviews,
     }
+    return clean[table](tables[table])
 
 
 def accepted_range_check(tables: dict[str, DataFrame], ranges=RANGES) -> DataFrame:
     """Failing row count per declared range; checks on one table share one aggregate."""
-    inputs = _range_inputs(tables)
     by_table: dict[str, list] = {}
     for name, table, lo, hi in ranges:
         by_table.setdefault(table, []).append((f"{name}|{table}", count_if(out_of_range(F.col(name), lo, hi))))
-    parts = [_long(rows, ("check_name", "table_name"), "failures", inputs[t]) for t, rows in by_table.items()]
+    parts = [_long(rows, ("check_name", "table_name"), "failures", _range_input(tables, t)) for t, rows in by_table.items()]
     return _union(parts).select("check_name", "failures", (F.col("failures") == 0).alias("passed"))
 
 
@@ -432,7 +434,25 @@ def _count(df: DataFrame) -> Column:
     return df.agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
 
 
-def declared_tests(tables: dict[str, DataFrame], fact: DataFrame) -> list[tuple[str, str, callable]]:
+class TablesOnDemand(Mapping):
+    """Tables by name, each read when a test first asks for it, so that a missing one fails only its own tests."""
+
+    def __init__(self, read: Callable[[str], DataFrame]):
+        self._read, self._found = read, {}
+
+    def __getitem__(self, table: str) -> DataFrame:
+        if table not in self._found:
+            self._found[table] = self._read(table)
+        return self._found[table]
+
+    def __iter__(self):
+        return iter(self._found)
+
+    def __len__(self) -> int:
+        return len(self._found)
+
+
+def declared_tests(tables: Mapping[str, DataFrame], fact: Callable[[], DataFrame]) -> list[tuple[str, str, callable]]:
     """(test name, severity when failing, builder of a one-row failures frame) per declared test."""
     tests: list[tuple[str, str, callable]] = []
     for table, cols in NOT_NULL_COLUMNS.items():
@@ -459,9 +479,9 @@ def declared_tests(tables: dict[str, DataFrame], fact: DataFrame) -> list[tuple[
     for name, table, lo, hi in RANGES:
         tests.append(
             (f"accepted_range:{table}.{name}", "fail",
-             lambda name=name, table=table, lo=lo, hi=hi: _count(accepted_range(_range_inputs(tables)[table], name, lo, hi)))
+             lambda name=name, table=table, lo=lo, hi=hi: _count(accepted_range(_range_input(tables, table), name, lo, hi)))
         )
-    tests.append(("expression:order_fact.payment_reconciliation", "warn", lambda: _count(expression_check(fact))))
+    tests.append(("expression:order_fact.payment_reconciliation", "warn", lambda: _count(expression_check(fact()))))
     return tests
 
 

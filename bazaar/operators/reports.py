@@ -294,9 +294,9 @@ def revenue_trend(daily: DataFrame) -> DataFrame:
     )
 
 
-def category_leaders(product_perf: DataFrame, k: int = 15) -> DataFrame:
-    """Categories by revenue from the product performance mart, with orders and mean rating."""
-    return (
+def category_leaders(product_perf: DataFrame, k: int | None = 15) -> DataFrame:
+    """The ``k`` categories of most revenue in the product performance mart, or all; with orders and mean rating."""
+    rows = (
         product_perf.filter(F.col("product_category").isNotNull())
         .groupBy("product_category")
         .agg(
@@ -305,13 +305,13 @@ def category_leaders(product_perf: DataFrame, k: int = 15) -> DataFrame:
             F.avg("avg_review_score").alias("avg_rating"),
         )
         .orderBy(F.col("revenue").desc(), F.col("product_category").asc())
-        .limit(k)
     )
+    return rows if k is None else rows.limit(k)
 
 
-def state_leaders(daily: DataFrame, k: int = 10) -> DataFrame:
-    """States by revenue from the daily mart, with orders and distinct cities."""
-    return (
+def state_leaders(daily: DataFrame, k: int | None = 10) -> DataFrame:
+    """The ``k`` states of most revenue in the daily mart, or all; with orders and distinct cities."""
+    rows = (
         daily.groupBy("customer_state")
         .agg(
             F.sum("total_orders").cast("bigint").alias("orders"),
@@ -319,8 +319,8 @@ def state_leaders(daily: DataFrame, k: int = 10) -> DataFrame:
             F.count_distinct("customer_city").alias("cities"),
         )
         .orderBy(F.col("revenue").desc(), F.col("customer_state").asc_nulls_last())
-        .limit(k)
     )
+    return rows if k is None else rows.limit(k)
 
 
 def retention_matrix(retention: DataFrame, since: str | _dt.date = "2017-01-01", max_age: int = 12) -> DataFrame:
@@ -507,8 +507,8 @@ def key_insights(
 ) -> DataFrame:
     """Loyal share of ordering accounts, best-LTV segment and top-N revenue concentration.
 
-    ``categories`` and ``states`` are the leader reports; concentration divides the top-N revenue
-    by the revenue of all rows they hold.
+    ``categories`` and ``states`` are the leader reports over all categories and states; concentration
+    divides the top-N revenue by that of all.
     """
     seg = segments.agg(
         pct(F.sum(F.when(F.col("customer_segment") == "loyal", F.col("customers"))), F.sum("customers")).alias(

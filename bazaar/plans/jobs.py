@@ -17,7 +17,7 @@ from bazaar.plans.star import Star
 from bazaar.session import work_dir
 from bazaar.sources import landing, storage
 from bazaar.streaming import landing_stream
-from bazaar.sources.tables import RawTables, read_table
+from bazaar.sources.tables import RawTables, read_table, table_path
 
 # Reference date of the churn features when none is given: the day after the data's last month.
 DEFAULT_AS_OF = "2018-10-01"
@@ -237,8 +237,8 @@ def key_insights(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.key_insights(
         star.customers,
         reports.segment_summary(star.customers),
-        reports.category_leaders(_product_perf(star)),
-        reports.state_leaders(_daily(star)),
+        reports.category_leaders(_product_perf(star), k=None),
+        reports.state_leaders(_daily(star), k=None),
     )
 
 
@@ -348,7 +348,7 @@ ORDER_NON_NULL = ("order_id", "customer_id", "order_purchase_timestamp")
 
 
 def require_columns(spark: SparkSession, base_dir: str) -> DataFrame:
-    orders = read_table(spark, base_dir, "orders_raw")
+    orders = spark.read.parquet(table_path(base_dir, "orders_raw"))  # as it is, since a column may be missing
     return quality.require_columns(orders, "orders_raw", ORDER_REQUIRED, ORDER_NON_NULL)
 
 
@@ -380,8 +380,13 @@ def failure_severity_store(spark: SparkSession, base_dir: str, store_dir: str |
 
 
 def run_quality_suites(spark: SparkSession, base_dir: str) -> DataFrame:
-    star = Star.load(spark, base_dir)
-    return quality.run_suite(spark, quality.declared_tests(star.raw.by_name(), star.fact))
+    return quality.run_suite(
+        spark,
+        quality.declared_tests(
+            quality.TablesOnDemand(lambda table: read_table(spark, base_dir, table, strict=False)),
+            lambda: Star.load(spark, base_dir).fact,
+        ),
+    )
 
 
 # --- approximate aggregates and models --------------------------------------------------------
@@ -517,16 +522,36 @@ def export_results(
 def table_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row count, columns, schema, stored bytes and last change per raw table."""
     from bazaar.sources.schemas import RAW_TABLES
-    from bazaar.sources.tables import table_path
-
     return storage.table_statistics({t: spark.read.parquet(table_path(base_dir, t)) for t in RAW_TABLES})
 
 
-def nightly_refresh(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+def with_landed(raw: RawTables, landed: RawTables) -> RawTables:
+    """The raw tables with what landed since: landed orders and customers replace those of the same id,
+    and landed items, payments and reviews replace all of their order's.
+    """
+
+    def newer(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+        return old.join(new.select(key).distinct(), key, "left_anti").select(*old.columns).unionByName(new)
+
+    return RawTables(
+        orders=newer(raw.orders, landed.orders, "order_id"),
+        customers=newer(raw.customers, landed.customers, "customer_id"),
+        items=newer(raw.items, landed.items, "order_id"),
+        payments=newer(raw.payments, landed.payments, "order_id"),
+        reviews=newer(raw.reviews, landed.reviews, "order_id"),
+        products=raw.products,
+        sellers=raw.sellers,
+    )
+
+
+def nightly_refresh(
+    spark: SparkSession, base_dir: str, folder: str | None = None, as_of: str | None = None
+) -> DataFrame:
     """The daily run: freshness gate, landing load, star build, marts, declared tests; a report.
 
     Returns one row per step with its status and a row count or failure count, so a scheduler
-    can alert on it. Steps after a failed gate still run, and report the gate's outcome.
+    can alert on it. A source that is stale at ``as_of`` stops the run at the gate. The star schema
+    is built from the raw tables together with the files that landed.
     """
     root = (folder or work_dir(spark, "nightly")).rstrip("/")
     report: list[tuple[str, str, int]] = []
@@ -534,15 +559,24 @@ def nightly_refresh(spark: SparkSession, base_dir: str, folder: str | None = Non
     def record(step: str, status: str, n: int) -> None:
         report.append((step, status, int(n)))
 
-    fresh = source_freshness(spark, base_dir)
+    def reported() -> DataFrame:
+        return spark.createDataFrame(report, "step string, status string, rows bigint")
+
+    fresh = source_freshness(spark, base_dir, *([as_of] if as_of else []))
     stale = fresh.filter(F.col("status") == "error").count()
-    record("freshness_gate", "warn" if stale else "pass", stale)
-    loads = ingest_landing_files(spark, base_dir, f"{root}/landing")
+    record("freshness_gate", "fail" if stale else "pass", stale)
+    if stale:
+        return reported()
+    files, ledger = _landing_inputs(spark, base_dir)
+    loads = landing_stream.process_batch(
+        spark, files, ledger, f"{root}/landing", [landing_stream.merge_current_orders]
+    )
     failed = loads.filter(F.col("status") == "failed").count()
     record("landing_load", "warn" if failed else "pass", loads.filter(F.col("status") == "loaded").count())
-    built = build_warehouse(spark, base_dir, f"{root}/warehouse")
+    raw = with_landed(RawTables.load(spark, base_dir), landing_stream.current_state(spark, f"{root}/landing"))
+    built = build.build_warehouse(spark, raw, f"{root}/warehouse")
     record("build_warehouse", "pass", built.agg(F.sum("row_count")).first()[0] or 0)
-    star = Star.load(spark, base_dir)
+    star = Star(raw)
     fact = build.stored_fact(spark, f"{root}/warehouse/order_fact")
     customers = spark.read.parquet(f"{root}/warehouse/customer_dimension")
     products = spark.read.parquet(f"{root}/warehouse/product_dimension")
@@ -569,9 +603,9 @@ def nightly_refresh(spark: SparkSession, base_dir: str, folder: str | None = Non
         path = f"{root}/marts/{name}"
         df.write.mode("overwrite").parquet(path)
         record(f"mart:{name}", "pass", spark.read.parquet(path).count())
-    suite = quality.run_suite(spark, quality.declared_tests(star.raw.by_name(), fact)).persist()
+    suite = quality.run_suite(spark, quality.declared_tests(star.raw.by_name(), lambda: fact)).persist()
     for status in ("fail", "warn", "error"):
         n = suite.filter(F.col("status") == status).count()
         record(f"tests:{status}", "fail" if (status == "fail" and n) else "pass", n)
     suite.unpersist()
-    return spark.createDataFrame(report, "step string, status string, rows bigint")
+    return reported()

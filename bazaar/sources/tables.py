@@ -19,12 +19,17 @@ def table_path(base_dir: str, table: str) -> str:
     return f"{base_dir.rstrip('/')}/{table}.parquet"
 
 
-def conform(df: DataFrame, ddl: str) -> DataFrame:
-    """Project ``df`` onto a declared schema: same names and order, declared types."""
+def conform(df: DataFrame, ddl: str, strict: bool = True) -> DataFrame:
+    """Project ``df`` onto a declared schema: same names and order, declared types.
+
+    A missing column raises ``ValueError``, or is left out unless ``strict``.
+    """
     schema = StructType.fromDDL(ddl)
     have = {f.name: f.dataType for f in df.schema.fields}
     cols = []
     for f in schema.fields:
+        if f.name not in have and not strict:
+            continue
         if f.name not in have:
             raise ValueError(f"column {f.name!r} is missing; found {sorted(have)}")
         c = F.col(f.name)
@@ -32,11 +37,11 @@ def conform(df: DataFrame, ddl: str) -> DataFrame:
     return df.select(*cols)
 
 
-def read_table(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
+def read_table(spark: SparkSession, base_dir: str, table: str, strict: bool = True) -> DataFrame:
     """Read one stored table; raw tables, the ledger and the landing manifest are conformed."""
     df = spark.read.parquet(table_path(base_dir, table))
     ddl = RAW_SCHEMAS.get(table) or {"load_ledger": LEDGER_SCHEMA, "landing_files": LANDING_SCHEMA}.get(table)
-    return conform(df, ddl) if ddl else df
+    return conform(df, ddl, strict) if ddl else df
 
 
 @dataclass(frozen=True)
