@@ -1,31 +1,44 @@
 """Near-duplicate documents by weighted MinHash, banding and exact verification.
 
-Equal texts count once, by their hash. Texts that share a band key are candidates. In each bucket
-every text is first held against the smallest and the largest one only, so a group of thousands of
-copies costs a few pairs a text. Then those buckets whose texts still belong to different groups are
-searched in full for pairs between the groups. Every pair is verified on the whole texts.
+Equal texts count once, by their hash. Texts that share a band key are candidates. Those that share
+buckets with the most others stand at the heart of their group, as the text has that all copies were
+made from. Each text is first held against the most central one it meets, and then against that of
+each of its buckets, so a group of thousands of copies costs a few pairs a text. Only buckets whose
+texts are still in different groups are searched in full, for pairs between the groups. One bit of
+each MinHash slot rules out most pairs that are far apart; all others are verified on whole texts.
 """
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bazaar.llm.components import components
-from bazaar.llm.shingles import band_keys, similarities
+from bazaar.llm.shingles import fingerprints, similarities
 from bazaar.llm.storage import stored
 
 
-@F.arrow_udf(T.ArrayType(T.LongType()))
-def _bands(texts: pa.Array) -> pa.Array:
-    return band_keys(texts)
+PRINT = T.StructType(
+    [T.StructField("bands", T.ArrayType(T.LongType())), T.StructField("low", T.LongType()), T.StructField("high", T.LongType())]
+)
+# Of 128 slots, texts of similarity 0.8 differ in one bit of 13 on average, and of over 27 once in 50,000 pairs.
+MOST_DIFFERENT = 27
+ROUNDING = 1e-9
+
+
+@F.arrow_udf(PRINT)
+def _print(texts: pa.Array) -> pa.Array:
+    return fingerprints(texts)
 
 
 @F.arrow_udf(T.DoubleType())
 def _similarity(left: pa.Array, right: pa.Array) -> pa.Array:
-    return pa.array(similarities(left, right))
+    both = pa.concat_arrays([left, right]).dictionary_encode()  # many pairs share a text
+    at = both.indices.to_numpy()
+    return pa.array(similarities(both.dictionary, at[: len(left)], at[len(left) :]))
 
 
 def _root(roots: DataFrame, column: str) -> DataFrame:
@@ -41,11 +54,14 @@ class _Texts:
         self.roots: DataFrame | None = None
 
     def verify(self, pairs: DataFrame) -> None:
-        """Add the pairs (a, b) that are similar enough, and find the groups anew."""
+        """Add the pairs (a, b) that are similar enough as links, and find the groups anew."""
         a = self.texts.select(F.col("node").alias("a"), F.col("text").alias("a_text"))
         b = self.texts.select(F.col("node").alias("b"), F.col("text").alias("b_text"))
         near = pairs.join(a, "a").join(b, "b").withColumn("similarity", _similarity("a_text", "b_text"))
-        found = stored(near.where(F.col("similarity") >= self.similarity).select("a", "b"), "near-pairs")
+        self.add(near.where(F.col("similarity") >= self.similarity - ROUNDING).select("a", "b"))
+
+    def add(self, links: DataFrame) -> None:
+        found = stored(links, "near-pairs")
         self.links = found if self.links is None else self.links.unionByName(found)
         self.roots = components(self.links)
 
@@ -56,36 +72,81 @@ class _Texts:
         return pairs.where(F.coalesce("a_root", "a") != F.coalesce("b_root", "b")).select("a", "b")
 
 
+def _close(a: str, b: str) -> Column:
+    """Whether two prints differ in few enough bits."""
+    differ = [F.bit_count(F.col(f"{a}.{half}").bitwiseXOR(F.col(f"{b}.{half}"))) for half in ("low", "high")]
+    return differ[0] + differ[1] <= MOST_DIFFERENT
+
+
+def _meetings(prints: DataFrame) -> DataFrame:
+    """(bucket, node, bits, rank) for the texts that share a bucket with another one.
+
+    ``rank`` is higher for texts whose buckets hold more texts, and differs between texts.
+    """
+    member = prints.select("node", F.struct("print.low", "print.high").alias("bits"), F.explode("print.bands").alias("bucket"))
+    shared = member.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
+    met = stored(member.join(stored(shared, "buckets").select("bucket"), "bucket").dropDuplicates(["bucket", "node"]), "met")
+    sizes = met.groupBy("bucket").agg(F.count("*").alias("n"))
+    ranks = met.select("bucket", "node").join(stored(sizes, "sizes"), "bucket").groupBy("node").agg(F.sum("n").alias("n"))
+    rank = F.struct("n", "node").alias("rank")
+    return stored(met.join(stored(ranks, "ranks"), "node").select("bucket", "node", "bits", rank), "meetings")
+
+
+def _links_between(member: DataFrame, texts: DataFrame, similarity: float, most: int = 512) -> DataFrame:
+    """Links (a, b) between texts of different groups in the same bucket, by comparing them all.
+
+    A bucket is cut into parts of about ``most`` texts, and each task compares two parts. Only links
+    leave it, so what a bucket returns doesn't grow with its pairs.
+    """
+    sizes = stored(member.groupBy("bucket").agg(F.ceil(F.count("*") / most).cast("int").alias("parts")), "parts")
+    own = member.join(sizes, "bucket").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
+    against = own.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    rows = against.select("bucket", "node", "root", "bits.*", "part", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
+
+    def compare(group: pa.Table) -> pa.Table:
+        node, root, low, high, part, bucket = (group[c].to_numpy() for c in ("node", "root", "low", "high", "part", "bucket"))
+        bands = group["bands"].combine_chunks().flatten().to_numpy().reshape(len(group), -1)
+        left, right = [], []
+        two = group["i"][0] != group["j"][0]
+        for k in range(len(group)):
+            differ = np.bitwise_count(low ^ low[k]).astype(int) + np.bitwise_count(high ^ high[k])
+            fits = (differ <= MOST_DIFFERENT) & (root > root[k]) & ((part != part[k]) if two else True)
+            at = np.flatnonzero(fits)
+            # A pair that meets in several buckets is compared in the first of them.
+            first = bands[k][(bands[at] == bands[k]).argmax(1)] == bucket[k]
+            left.append(np.full(int(first.sum()), k))
+            right.append(at[first])
+        left, right = np.concatenate(left), np.concatenate(right)
+        near = similarities(group["text"].combine_chunks(), left, right) >= similarity - ROUNDING
+        return pa.table({"a": node[left[near]], "b": node[right[near]]})
+
+    return rows.join(texts, "node").groupBy("bucket", "i", "j").applyInArrow(compare, "a long, b long")
+
+
 def _groups(docs: DataFrame, similarity: float) -> DataFrame:
     """(node, root) for the texts, by hash, that are linked to others."""
-    bands = stored(docs.where("text is not null").select("node", _bands("text").alias("bands")), "bands")
-    member = bands.select("node", F.explode("bands").alias("bucket"))
-    shared = member.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    ends = F.explode(F.array("low", "high")).alias("b")
-    pairs = stored(
-        member.join(stored(shared, "buckets"), "bucket").select(F.col("node").alias("a"), ends).where("a <> b").distinct(),
-        "candidates",
-    )
-
-    # One row with each candidate text: that of its smallest document id.
-    first = docs.groupBy("node").agg(F.min("id").alias("id")).join(pairs.select(F.col("a").alias("node")).distinct(), "node")
-    texts = docs.join(stored(first, "candidate-ids"), ["node", "id"]).dropDuplicates(["node", "id"]).select("node", "text")
-    found = _Texts(stored(texts, "candidate-texts"), similarity)
-    found.verify(pairs.groupBy("a").agg(F.min("b").alias("b")))
-    found.verify(stored(found.apart(pairs), "pairs-apart"))
+    prints = stored(docs.where("text is not null").select("node", "id", _print("text").alias("print")), "prints")
+    met = _meetings(prints)
+    hubs = met.groupBy("bucket").agg(F.max(F.struct("rank", "bits")).alias("hub"))
+    hubs = stored(hubs.select("bucket", F.col("hub.rank").alias("hub"), F.col("hub.bits").alias("hub_bits")), "hubs")
+    near_hub = met.join(hubs, "bucket").where((F.col("node") != F.col("hub.node")) & _close("bits", "hub_bits"))
+    pairs = stored(near_hub.select(F.col("node").alias("a"), F.col("hub.node").alias("b"), "hub.n").distinct(), "pairs")
+
+    # One row with each text that met another: that of its smallest document id.
+    first = prints.groupBy("node").agg(F.min(F.struct("id", "print.bands")).alias("first"))
+    first = first.join(met.select("node").distinct(), "node").select("node", "first.*")
+    texts = docs.join(stored(first, "first-ids"), ["node", "id"]).dropDuplicates(["node", "id"]).select("node", "text", "bands")
+    found = _Texts(stored(texts, "texts"), similarity)
+    found.verify(pairs.groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b")))
+    found.verify(stored(found.apart(pairs.select("a", "b")), "pairs-apart"))
 
-    # Buckets that still hold several groups: all pairs between groups that agree in two bands.
     root = F.coalesce("node_root", "node").alias("root")
-    grouped = bands.join(_root(found.roots, "node"), "node", "left").select("node", root, "bands")
-    member = grouped.select("node", "root", "bands", F.explode("bands").alias("bucket"))
-    mixed = member.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    member = stored(member.join(stored(mixed, "mixed").select("bucket"), "bucket").dropDuplicates(["bucket", "node"]), "mixed-members")
-    a, b = (member.select("bucket", *[F.col(c).alias(f"{side}_{c}") for c in ("node", "root", "bands")]) for side in "ab")
-    agree = F.size(F.array_intersect("a_bands", "b_bands")) >= 2
-    crossing = a.join(b, (a["bucket"] == b["bucket"]) & (F.col("a_root") < F.col("b_root")) & agree)
-    crossing = crossing.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct()
-    tested = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    found.verify(stored(crossing.join(tested, ["a", "b"], "left_anti"), "crossing"))
+    grouped = met.join(_root(found.roots, "node"), "node", "left").select("bucket", "node", root, "bits")
+    mixed = grouped.groupBy("bucket").agg(F.min("root").alias("first"), F.max("root").alias("last")).where("first < last")
+    member = stored(grouped.join(stored(mixed, "mixed").select("bucket"), "bucket"), "mixed-members")
+    other = member.select(F.col("bucket").alias("same"), F.col("root").alias("other"), F.col("bits").alias("other_bits"))
+    close = (F.col("bucket") == F.col("same")) & (F.col("root") != F.col("other")) & _close("bits", "other_bits")
+    found.add(_links_between(stored(member.join(other, close, "left_semi"), "open"), found.texts, similarity))
     return found.roots
 
 

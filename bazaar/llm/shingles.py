@@ -91,46 +91,62 @@ def signatures(text: np.ndarray, shingle: np.ndarray, count: np.ndarray, texts:
     return (best & np.uint64(0xFFFFFFFF)).reshape(-1, SLOTS)
 
 
-def band_keys(texts: pa.Array) -> pa.Array:
-    """For each text a list of 25 band keys of five slots each; none for a text without words."""
-    keys, sizes = [], []
+def fingerprints(texts: pa.Array) -> pa.Array:
+    """For each text its 25 band keys of five slots each, and one bit of each of its 128 slots.
+
+    A text without words has no band keys.
+    """
+    keys, sizes, bits = [], [], []
     for part in slices(texts):
         text, shingle, count = shingles(part)
-        slots = signatures(text, shingle, count, len(part))[:, : BANDS * ROWS].reshape(-1, BANDS, ROWS)
+        slots = signatures(text, shingle, count, len(part))
+        banded = slots[:, : BANDS * ROWS].reshape(-1, BANDS, ROWS)
         joined = np.arange(BANDS, dtype=np.uint64) * np.ones((len(part), 1), np.uint64)
         for k in range(ROWS):
-            joined = mix(joined * np.uint64(FACTOR) + slots[:, :, k])
+            joined = mix(joined * np.uint64(FACTOR) + banded[:, :, k])
         known = np.bincount(text, minlength=len(part)) > 0
         keys.append(joined[known].ravel().view(np.int64))
         sizes.append(known * BANDS)
+        bits.append(np.packbits((mix(slots) & np.uint64(1)).astype(bool), axis=1).view(np.int64))
     offsets = np.append(0, np.cumsum(np.concatenate(sizes) if sizes else [])).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(keys) if keys else [], pa.int64()))
+    bands = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(keys) if keys else [], pa.int64()))
+    low, high = np.concatenate(bits).T if bits else np.zeros((2, 0), np.int64)
+    return pa.StructArray.from_arrays([bands, pa.array(low), pa.array(high)], ["bands", "low", "high"])
 
 
-def similarities(left: pa.Array, right: pa.Array) -> np.ndarray:
-    """Exact probability Jaccard similarity of the weighted shingles of each pair of texts.
+def similarities(texts: pa.Array, left: np.ndarray, right: np.ndarray, step: int = 512) -> np.ndarray:
+    """Exact probability Jaccard similarity of the weighted shingles of pairs of texts, given by place.
 
     For shingles with weights x and y this sums 1 / sum(max(x' / x, y' / y)) over the shared ones,
     where x' and y' run over all shingles. In order of falling x' / y', the left term is the larger
     for all shingles up to a given one, and the right term for all after it. For shingles that all
     occur once it is the plain Jaccard similarity.
     """
+    text, shingle, count = shingles(texts)
+    order = np.argsort(text, kind="stable")
+    shingle, count = shingle[order], count[order]
+    sizes = np.bincount(text, minlength=len(texts))
+    starts = np.cumsum(sizes) - sizes
+
+    def of(own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pair and place of every shingle of the given texts."""
+        n = sizes[own]
+        return np.repeat(np.arange(own.size), n), np.arange(n.sum()) + np.repeat(starts[own] - (np.cumsum(n) - n), n)
+
     out = np.zeros(len(left))
-    step = 256
     for i in range(0, len(left), step):
-        a, b = shingles(left.slice(i, step)), shingles(right.slice(i, step))
-        key = np.concatenate([mix(s + t.astype(np.uint64) * GOLDEN) for t, s, _ in (a, b)])
-        _, at = np.unique(key, return_inverse=True)
-        x, y, pair = np.zeros(at.max(initial=-1) + 1), np.zeros(at.max(initial=-1) + 1), np.zeros(at.max(initial=-1) + 1, int)
-        x[at[: a[0].size]], y[at[a[0].size :]] = a[2], b[2]
-        pair[at] = np.concatenate([a[0], b[0]])
+        (pair_a, a), (pair_b, b) = of(left[i : i + step]), of(right[i : i + step])
+        both = np.concatenate([pair_a, pair_b])
+        _, at = np.unique(mix(shingle[np.concatenate([a, b])] + both.astype(np.uint64) * GOLDEN), return_inverse=True)
+        x, y, pair = np.zeros((3, at.max(initial=-1) + 1))
+        x[at[: a.size]], y[at[a.size :]], pair[at] = count[a], count[b], both
         order = np.lexsort((-x / np.maximum(y, 1e-9), pair))
-        x, y, pair = x[order], y[order], pair[order]
-        start = np.searchsorted(pair, pair)
+        x, y, pair = x[order], y[order], pair[order].astype(int)
         sum_x, sum_y = np.append(0, np.cumsum(x)), np.append(0, np.cumsum(y))
-        total_y = sum_y[np.searchsorted(pair, pair, side="right")]
-        both = np.flatnonzero((x > 0) & (y > 0))
-        bound = (sum_x[both + 1] - sum_x[start[both]]) / x[both] + (total_y[both] - sum_y[both + 1]) / y[both]
-        sums = np.bincount(pair[both], weights=1 / bound, minlength=min(step, len(left) - i))
-        out[i : i + sums.size] = sums
+        bounds = np.searchsorted(pair, np.arange(min(step, len(left) - i) + 1))
+        shared = np.flatnonzero((x > 0) & (y > 0))
+        of_pair = pair[shared]
+        bound = (sum_x[shared + 1] - sum_x[bounds[of_pair]]) / x[shared]
+        bound += (sum_y[bounds[of_pair + 1]] - sum_y[shared + 1]) / y[shared]
+        out[i : i + bounds.size - 1] = np.bincount(of_pair, weights=1 / bound, minlength=bounds.size - 1)
     return out

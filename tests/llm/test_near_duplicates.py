@@ -60,7 +60,8 @@ def test_similarity_is_exact():
     texts = [*made_up(1, 5), "a b c d e f g a b c d e f g a b c d e", "a b c d e f g", "", "A, b! C"]
     left, right = zip(*[(a, b) for a in texts for b in texts[-14:]])
     expected = [plain_similarity(a, b) for a, b in zip(left, right)]
-    assert np.allclose(similarities(pa.array(left), pa.array(right)), expected)
+    places = np.arange(len(left))
+    assert np.allclose(similarities(pa.array(left + right), places, places + len(left)), expected)
 
 
 def test_signatures_estimate_the_similarity():
