@@ -202,7 +202,8 @@ def predictor(spark, model: LanguageModel):
             [named, pa.array(score, pa.float64()), pa.array(rate, pa.float64())], ["lang", "score", "bits_per_byte"]
         )
 
-    return predict
+    # Marked so that a filter on the prediction reads it and doesn't make it a second time.
+    return predict.asNondeterministic()
 
 
 def held_out(doc_id: str | Column, folds: int = 5) -> Column:
