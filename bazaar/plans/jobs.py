@@ -550,7 +550,8 @@ def nightly_refresh(
     """The daily run: freshness gate, landing load, star build, marts, declared tests; a report.
 
     Returns one row per step with its status and a row count or failure count, so a scheduler
-    can alert on it. A source that is stale at ``as_of`` stops the run at the gate. The star schema
+    can alert on it. The run stops at the gate if a source has sent no file lately,
+    as seen at ``as_of`` or else when the last file of any source came. The star schema
     is built from the raw tables together with the files that landed.
     """
     root = (folder or work_dir(spark, "nightly")).rstrip("/")
@@ -562,18 +563,21 @@ def nightly_refresh(
     def reported() -> DataFrame:
         return spark.createDataFrame(report, "step string, status string, rows bigint")
 
-    fresh = source_freshness(spark, base_dir, *([as_of] if as_of else []))
+    files, ledger = _landing_inputs(spark, base_dir)
+    fresh = quality.source_freshness(landing.waiting_as_loads(files), as_of)
     stale = fresh.filter(F.col("status") == "error").count()
     record("freshness_gate", "fail" if stale else "pass", stale)
     if stale:
         return reported()
-    files, ledger = _landing_inputs(spark, base_dir)
     loads = landing_stream.process_batch(
         spark, files, ledger, f"{root}/landing", [landing_stream.merge_current_orders]
     )
     failed = loads.filter(F.col("status") == "failed").count()
     record("landing_load", "warn" if failed else "pass", loads.filter(F.col("status") == "loaded").count())
     raw = with_landed(RawTables.load(spark, base_dir), landing_stream.current_state(spark, f"{root}/landing"))
+    for table, df in raw.by_name().items():
+        df.write.mode("overwrite").parquet(table_path(f"{root}/raw", table))
+    raw = RawTables.load(spark, f"{root}/raw")
     built = build.build_warehouse(spark, raw, f"{root}/warehouse")
     record("build_warehouse", "pass", built.agg(F.sum("row_count")).first()[0] or 0)
     star = Star(raw)
