@@ -22,46 +22,51 @@ GONE = -1
 
 def merge(symbols: list[int], merges: dict[tuple[int, int], tuple[int, int]]) -> list[int]:
     """Apply merges in order of rank, the leftmost first among equals."""
-    n = len(symbols)
+    n, rule = len(symbols), merges.get
     after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-    queue = [(merges[pair][0], i, pair) for i, pair in enumerate(pairwise(symbols)) if pair in merges]
+    queue = [found[0] * n + i for i, pair in enumerate(pairwise(symbols)) if (found := rule(pair))]
     heapq.heapify(queue)
     while queue:
-        _, i, pair = heapq.heappop(queue)
+        rank, i = divmod(heapq.heappop(queue), n)
         j = after[i]
-        if j >= n or (symbols[i], symbols[j]) != pair:
+        found = rule((symbols[i], symbols[j])) if j < n else None
+        if not found or found[0] != rank:
             continue
-        symbols[i], symbols[j] = merges[pair][1], GONE
-        after[i] = after[j]
-        if after[i] < n:
-            before[after[i]] = i
-        for left in (before[i], i):
-            if left >= 0 and after[left] < n:
-                pair = symbols[left], symbols[after[left]]
-                if pair in merges:
-                    heapq.heappush(queue, (merges[pair][0], left, pair))
+        symbols[i], symbols[j], right = found[1], GONE, after[j]
+        after[i] = right
+        if right < n:
+            before[right] = i
+            if found := rule((symbols[i], symbols[right])):
+                heapq.heappush(queue, found[0] * n + i)
+        left = before[i]
+        if left >= 0 and (found := rule((symbols[left], symbols[i]))):
+            heapq.heappush(queue, found[0] * n + left)
     return [s for s in symbols if s != GONE]
 
 
 class Encoder:
-    """Encodes and decodes with one vocabulary. Ids travel as little-endian unsigned 32-bit bytes."""
+    """Encodes and decodes with one vocabulary. Ids travel as little-endian unsigned 32-bit bytes.
 
-    def __init__(self, vocabulary: WordVocabulary):
+    The last ``words`` different words are kept, at about 200 bytes each.
+    """
+
+    def __init__(self, vocabulary: WordVocabulary, words: int = 1 << 20):
         self.vocabulary = vocabulary
-        self._chunk = functools.lru_cache(1 << 17)(self._encode_chunk)
-        self._word = functools.lru_cache(1 << 17)(self._encode_word)
+        self._packed = {i: i.to_bytes(4, "little") for i in vocabulary.strings}
+        self._chunk = functools.lru_cache(1 << 18)(self._encode_chunk)
+        self._word = functools.lru_cache(words)(self._encode_word)
 
     def _encode_word(self, word: str) -> bytes:
         v = self.vocabulary
         symbols = [v.ids[c] for c in word[:-1]] + [v.ids[word[-1] + v.end]]
-        return np.array(merge(symbols, v.merges), "<u4").tobytes()
+        return b"".join(map(self._packed.__getitem__, merge(symbols, v.merges)))
 
     def _encode_chunk(self, chunk: str) -> bytes:
         v = self.vocabulary
         out = []
         for i, part in enumerate(v.parts(chunk)):
             if i % 2:
-                out.append(v.special[part].to_bytes(4, "little"))
+                out.append(self._packed[v.special[part]])
             else:
                 out += map(self._word, v.words(part))
         return b"".join(out)
