@@ -31,7 +31,7 @@ class SortedLists:
         read, depth = 0, FIRST
         while True:
             depth = min(depth, n)
-            if (depth - read) * used.size < unseen.sum():
+            if 0 < (depth - read) * used.size < unseen.sum():
                 new = np.zeros(n, bool)
                 new[falling[up, read:depth]] = True
                 new[falling[~up, n - depth : n - read]] = True

@@ -57,6 +57,11 @@ def test_zero_vector_has_scores(spark):
     assert found == {0: [(1, 0), (2, 0), (3, 0), (4, 0)]}
 
 
+def test_zero_query_scores_every_row():
+    at, scores = SortedLists(np.ones((100, 3))).candidates(np.zeros(3), np.arange(100) == 7, 20)
+    assert at.tolist() == [i for i in range(100) if i != 7] and not scores.any()
+
+
 def test_lists_are_left_early():
     rng = np.random.default_rng(2)
     rows = rng.integers(-20, 20, (5000, 8)).astype(float)
