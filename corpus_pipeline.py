@@ -16,13 +16,15 @@ from bazaar.llm.storage import stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language of the corpus; those without a letter go.
+    """Documents with their language; those without a letter go.
 
-    ``lang`` becomes the language found in the text where the source names none.
+    ``lang`` becomes the language found in the text where the source names none. It stays null if there
+    are no labelled documents to learn from.
     """
     row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id", "text", "lang")
-    kept = language.identify(row).where(F.col("language.lang") != language.UNDETERMINED)
-    lang = F.coalesce("row.lang", "language.lang")
+    found = F.nullif("language.lang", F.lit(language.UNDETERMINED))
+    kept = language.identify(row).where(found.isNotNull() | F.col("text").rlike(r"\p{L}"))
+    lang = F.coalesce("row.lang", found)
     return kept.select(*[lang.alias(c) if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns])
 
 

@@ -43,3 +43,10 @@ def test_stages(spark, scratch):
     ids = {r["doc_id"]: np.frombuffer(r["ids"], "<u4").tolist() for r in packed if r["doc_tokens"] <= 1024}
     assert all(ids[i] == [*library.encode(left[2][i], add_special_tokens=False).ids, 0] for i in ids)
     assert {r["doc_id"] for r in packed} == left[2].keys()
+
+
+def test_documents_without_any_label_stay(spark, scratch):
+    rows = [(1, "the other thing", None), (2, "über die Schung", None), (3, "123", None), (4, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.known_language(spark, docs, scratch)
+    assert {tuple(r) for r in kept.collect()} == set(rows[:2])
