@@ -17,21 +17,24 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bazaar.llm.components import components
-from bazaar.llm.shingles import fingerprints, similarities
+from bazaar.llm.shingles import banding, fingerprints, most_different, similarities
 from bazaar.llm.storage import stored
 
 
 PRINT = T.StructType(
     [T.StructField("bands", T.ArrayType(T.LongType())), T.StructField("low", T.LongType()), T.StructField("high", T.LongType())]
 )
-# Of 128 slots, texts of similarity 0.8 differ in one bit of 13 on average, and of over 27 once in 50,000 pairs.
-MOST_DIFFERENT = 27
 ROUNDING = 1e-9
 
 
-@F.arrow_udf(PRINT)
-def _print(texts: pa.Array) -> pa.Array:
-    return fingerprints(texts)
+def _print(text: str, similarity: float) -> Column:
+    bands, rows = banding(similarity)
+
+    @F.arrow_udf(PRINT)
+    def of(texts: pa.Array) -> pa.Array:
+        return fingerprints(texts, bands, rows)
+
+    return of(text)
 
 
 @F.arrow_udf(T.DoubleType())
@@ -72,10 +75,10 @@ class _Texts:
         return pairs.where(F.coalesce("a_root", "a") != F.coalesce("b_root", "b")).select("a", "b")
 
 
-def _close(a: str, b: str) -> Column:
-    """Whether two prints differ in few enough bits."""
+def _close(a: str, b: str, most: int) -> Column:
+    """Whether two prints differ in at most so many bits."""
     differ = [F.bit_count(F.col(f"{a}.{half}").bitwiseXOR(F.col(f"{b}.{half}"))) for half in ("low", "high")]
-    return differ[0] + differ[1] <= MOST_DIFFERENT
+    return differ[0] + differ[1] <= most
 
 
 def _meetings(prints: DataFrame) -> DataFrame:
@@ -103,6 +106,8 @@ def _links_between(member: DataFrame, texts: DataFrame, similarity: float, most:
     against = own.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     rows = against.select("bucket", "node", "root", "bits.*", "part", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
 
+    most_bits = most_different(similarity)
+
     def compare(group: pa.Table) -> pa.Table:
         node, root, low, high, part, bucket = (group[c].to_numpy() for c in ("node", "root", "low", "high", "part", "bucket"))
         bands = group["bands"].combine_chunks().flatten().to_numpy().reshape(len(group), -1)
@@ -110,7 +115,7 @@ def _links_between(member: DataFrame, texts: DataFrame, similarity: float, most:
         two = group["i"][0] != group["j"][0]
         for k in range(len(group)):
             differ = np.bitwise_count(low ^ low[k]).astype(int) + np.bitwise_count(high ^ high[k])
-            fits = (differ <= MOST_DIFFERENT) & (root > root[k]) & ((part != part[k]) if two else True)
+            fits = (differ <= most_bits) & (root > root[k]) & ((part != part[k]) if two else True)
             at = np.flatnonzero(fits)
             # A pair that meets in several buckets is compared in the first of them.
             first = bands[k][(bands[at] == bands[k]).argmax(1)] == bucket[k]
@@ -125,11 +130,12 @@ def _links_between(member: DataFrame, texts: DataFrame, similarity: float, most:
 
 def _groups(docs: DataFrame, similarity: float) -> DataFrame:
     """(node, root) for the texts, by hash, that are linked to others."""
-    prints = stored(docs.where("text is not null").select("node", "id", _print("text").alias("print")), "prints")
+    most = most_different(similarity)
+    prints = stored(docs.where("text is not null").select("node", "id", _print("text", similarity).alias("print")), "prints")
     met = _meetings(prints)
     hubs = met.groupBy("bucket").agg(F.max(F.struct("rank", "bits")).alias("hub"))
     hubs = stored(hubs.select("bucket", F.col("hub.rank").alias("hub"), F.col("hub.bits").alias("hub_bits")), "hubs")
-    near_hub = met.join(hubs, "bucket").where((F.col("node") != F.col("hub.node")) & _close("bits", "hub_bits"))
+    near_hub = met.join(hubs, "bucket").where((F.col("node") != F.col("hub.node")) & _close("bits", "hub_bits", most))
     pairs = stored(near_hub.select(F.col("node").alias("a"), F.col("hub.node").alias("b"), "hub.n").distinct(), "pairs")
 
     # One row with each text that met another: that of its smallest document id.
@@ -145,7 +151,7 @@ def _groups(docs: DataFrame, similarity: float) -> DataFrame:
     mixed = grouped.groupBy("bucket").agg(F.min("root").alias("first"), F.max("root").alias("last")).where("first < last")
     member = stored(grouped.join(stored(mixed, "mixed").select("bucket"), "bucket"), "mixed-members")
     other = member.select(F.col("bucket").alias("same"), F.col("root").alias("other"), F.col("bits").alias("other_bits"))
-    close = (F.col("bucket") == F.col("same")) & (F.col("root") != F.col("other")) & _close("bits", "other_bits")
+    close = (F.col("bucket") == F.col("same")) & (F.col("root") != F.col("other")) & _close("bits", "other_bits", most)
     found.add(_links_between(stored(member.join(other, close, "left_semi"), "open"), found.texts, similarity))
     return found.roots
 
@@ -159,7 +165,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     text in the class. A null text is in a class of its own with ``text_id`` null; texts without
     words are linked to equal texts only. Repeated rows come back as often as they stand.
 
-    At exactly the least similarity, banding misses one link in 20,000; above it, fewer.
+    At exactly the least similarity, banding misses one link in 20,000; above it, fewer. The lower it is,
+    the more pairs must be compared; below about 0.075 it is refused.
     """
     own = docs.select(
         F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("node"),

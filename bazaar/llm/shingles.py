@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,6 @@ import pyarrow.compute as pc
 from bazaar.llm.text_batches import flat, mix, slices
 
 WORDS = 5
-BANDS, ROWS = 25, 5
 SLOTS = 128
 FACTOR, GOLDEN = 0x100000001B3, np.uint64(0x9E3779B97F4A7C15)
 NEVER = np.uint64(0x7F800000 << 32)  # an infinite arrival time
@@ -91,8 +91,30 @@ def signatures(text: np.ndarray, shingle: np.ndarray, count: np.ndarray, texts:
     return (best & np.uint64(0xFFFFFFFF)).reshape(-1, SLOTS)
 
 
-def fingerprints(texts: pa.Array) -> pa.Array:
-    """For each text its 25 band keys of five slots each, and one bit of each of its 128 slots.
+def banding(similarity: float) -> tuple[int, int]:
+    """How many bands of how many slots miss one in 20,000 pairs of a similarity, with the longest bands.
+
+    From 0.8 on these are 25 bands of five slots. Below about 0.075 there are too few slots.
+    """
+    for rows in range(5, 0, -1):
+        shared = min(similarity, 0.8) ** rows
+        if shared > 0 and (bands := math.ceil(math.log(1 / 20_000) / math.log1p(-shared))) * rows <= SLOTS:
+            return bands, rows
+    raise ValueError(f"a similarity of {similarity} is too low to find pairs by {SLOTS} slots")
+
+
+def most_different(similarity: float) -> int:
+    """The number of slot bits in which only one pair in 50,000 of a similarity differs more."""
+    differ = (1 - min(similarity, 0.8)) / 2
+    beyond, most = 1.0, -1
+    while beyond > 1 / 50_000:
+        most += 1
+        beyond -= math.comb(SLOTS, most) * differ**most * (1 - differ) ** (SLOTS - most)
+    return most
+
+
+def fingerprints(texts: pa.Array, bands: int, rows: int) -> pa.Array:
+    """For each text the keys of its bands of ``rows`` slots each, and one bit of each of its 128 slots.
 
     A text without words has no band keys.
     """
@@ -100,18 +122,18 @@ def fingerprints(texts: pa.Array) -> pa.Array:
     for part in slices(texts):
         text, shingle, count = shingles(part)
         slots = signatures(text, shingle, count, len(part))
-        banded = slots[:, : BANDS * ROWS].reshape(-1, BANDS, ROWS)
-        joined = np.arange(BANDS, dtype=np.uint64) * np.ones((len(part), 1), np.uint64)
-        for k in range(ROWS):
+        banded = slots[:, : bands * rows].reshape(-1, bands, rows)
+        joined = np.arange(bands, dtype=np.uint64) * np.ones((len(part), 1), np.uint64)
+        for k in range(rows):
             joined = mix(joined * np.uint64(FACTOR) + banded[:, :, k])
         known = np.bincount(text, minlength=len(part)) > 0
         keys.append(joined[known].ravel().view(np.int64))
-        sizes.append(known * BANDS)
+        sizes.append(known * bands)
         bits.append(np.packbits((mix(slots) & np.uint64(1)).astype(bool), axis=1).view(np.int64))
     offsets = np.append(0, np.cumsum(np.concatenate(sizes) if sizes else [])).astype(np.int32)
-    bands = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(keys) if keys else [], pa.int64()))
+    banded = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(keys) if keys else [], pa.int64()))
     low, high = np.concatenate(bits).T if bits else np.zeros((2, 0), np.int64)
-    return pa.StructArray.from_arrays([bands, pa.array(low), pa.array(high)], ["bands", "low", "high"])
+    return pa.StructArray.from_arrays([banded, pa.array(low), pa.array(high)], ["bands", "low", "high"])
 
 
 def similarities(texts: pa.Array, left: np.ndarray, right: np.ndarray, step: int = 512) -> np.ndarray:

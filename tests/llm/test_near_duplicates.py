@@ -10,7 +10,7 @@ import pytest
 
 from bazaar.llm.components import components
 from bazaar.llm.near_duplicates import near_duplicates, one_of_each
-from bazaar.llm.shingles import SLOTS, shingles, signatures, similarities
+from bazaar.llm.shingles import SLOTS, banding, most_different, shingles, signatures, similarities
 
 
 def plain_shingles(text):
@@ -88,6 +88,25 @@ def test_classes_match_plain_version(spark, seed):
     assert groups_of(found) == groups_of(union(len(texts), links))
 
 
+def test_lower_similarity_finds_its_pairs(spark):
+    rng = random.Random(7)
+    texts = []
+    for _ in range(60):
+        base = [f"w{rng.randrange(10**6)}" for _ in range(150)]
+        texts += [" ".join(base), " ".join(base[:105] + [f"new{rng.randrange(10**6)}" for _ in range(45)])]
+    assert 0.5 <= plain_similarity(*texts[:2]) < 0.55
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [(r["doc_id"], r["class_id"]) for r in near_duplicates(df, 0.5).collect()]
+    assert groups_of(found) == [[i, i + 1] for i in range(0, 120, 2)]
+
+
+def test_bands_follow_the_similarity():
+    assert banding(0.8) == banding(1.0) == (25, 5)
+    assert most_different(0.5) > most_different(0.8)
+    with pytest.raises(ValueError):
+        banding(0.05)
+
+
 def test_many_copies_and_odd_rows(spark):
     rng = random.Random(5)
     base = [f"w{i}" for i in range(200)]
