@@ -3,7 +3,8 @@
 Documents become token ids with a separator at the end. One longer than a window is first cut into
 full windows and a rest. Pieces then go, longest first, each into the open window with the least
 room that still holds it. A segment tree over the amounts of room finds that window. Each task
-packs its own share of the pieces in one pass over sorted rows, and shares are dealt by hash.
+packs its own share of the pieces in one pass over sorted rows. Shares are dealt by hash, and each is
+large enough to fill thousands of windows, as the last ones of a share stay partly empty.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from bazaar.llm.storage import stored
+
 # How byte-level vocabularies of this kind split a text into words.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Bytes that stand for themselves in a vocabulary's strings; the others follow from U+0100 on.
@@ -122,7 +125,7 @@ def cut(docs: DataFrame, path: str, window: int = 1024, separator: int = 0) -> D
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(pieces, PIECES)
 
 
-def place(pieces: DataFrame, window: int = 1024) -> DataFrame:
+def place(pieces: DataFrame, window: int = 1024, windows_per_task: int = 4096) -> DataFrame:
     """Pieces with the window each goes to (``sequence_id``) and its place there (``offset``).
 
     ``pieces`` has ``doc_id``, ``start`` and ``length``, at most ``window``; other columns stay.
@@ -142,7 +145,9 @@ def place(pieces: DataFrame, window: int = 1024) -> DataFrame:
                 [*batch.schema.names, "sequence_id", "offset"],
             )
 
-    parts = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = stored(pieces, "pieces")
+    tokens = pieces.agg(F.sum("length")).first()[0] or 0
+    parts = max(1, round(tokens / (window * windows_per_task)))
     schema = pieces.withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")}).schema
     return (
         pieces.repartition(parts, F.xxhash64("doc_id", "start"))

@@ -68,3 +68,16 @@ def test_every_id_lies_in_one_piece(spark, path):
         assert at <= 128
     assert sum(r["length"] for r in rows) > 0.97 * 128 * len(windows)
     assert packing.place(packing.cut(df.limit(0), path)).count() == 0
+
+
+def test_few_pieces_fill_their_windows(spark):
+    rng = random.Random(3)
+    df = spark.createDataFrame([(i, 0, rng.randrange(1, 700)) for i in range(1000)], "doc_id long, start long, length long")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 200)
+    try:
+        rows = packing.place(df).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(rows) == 1000
+    assert sum(r["length"] for r in rows) > 0.98 * 1024 * len({r["sequence_id"] for r in rows})
