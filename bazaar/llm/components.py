@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bazaar.llm.storage import stored
 
 
-def _flatten(parents: DataFrame) -> DataFrame:
+def flatten(parents: DataFrame) -> DataFrame:
     """(node, root) from (node, root) where a root may itself have one, halving all paths each time."""
     while True:
         above = parents.select(F.col("node").alias("root"), F.col("root").alias("above"))
@@ -34,7 +34,7 @@ def components(links: DataFrame) -> DataFrame:
     come of it is solved the same way, with trees as nodes. All steps are joins of stored tables.
     """
     hooks = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
-    roots = _flatten(stored(hooks.groupBy("node").agg(F.min("root").alias("root")), "hooks"))
+    roots = flatten(stored(hooks.groupBy("node").agg(F.min("root").alias("root")), "hooks"))
     rest = stored(relabelled(links, roots), "links")
     if rest.isEmpty():
         return roots

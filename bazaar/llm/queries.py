@@ -14,6 +14,7 @@ from bazaar.llm import (
     line_dedup,
     near_duplicates,
     packing,
+    sharding,
     threshold_search,
     token_counts,
     url_rules,
@@ -121,3 +122,19 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """For every twentieth vector, 20 others of about the largest inner product."""
     vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
     return hash_forest.nearest(vectors, F.col("vec_id") % 20 == 0)
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of every document, for 40 shards of about equal size in bytes.
+
+    A document takes its text and 16 bytes. A shard holds a run of ids.
+    """
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    sized = docs.select(
+        "doc_id",
+        (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long").alias("size"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+    )
+    return sharding.byte_shards(sized, "doc_id", "size", 40).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
