@@ -95,7 +95,8 @@ def encode(path: str):
         own = encoder(path)
         return pa.array((own.encode(t.as_py() or "") for t in texts), pa.binary())
 
-    return ids
+    # Marked so that several uses of the ids, such as decoding them, don't encode the text again.
+    return ids.asNondeterministic()
 
 
 def decode(path: str):

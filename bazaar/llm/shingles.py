@@ -4,44 +4,63 @@ from __future__ import annotations
 
 import functools
 import math
+import unicodedata
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from bazaar.llm.text_batches import flat, mix, slices
+from bazaar.llm.text_batches import mix, slices
 
 WORDS = 5
 SLOTS = 128
 FACTOR, GOLDEN = 0x100000001B3, np.uint64(0x9E3779B97F4A7C15)
 NEVER = np.uint64(0x7F800000 << 32)  # an infinite arrival time
 
-IS_WORD = np.zeros(256, bool)
-IS_WORD[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
+# Scripts written without spaces: Thai and Lao, Burmese, Khmer, Japanese kana and Chinese characters.
+UNSPACED = ((0xE00, 0xEFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x31F0, 0x31FF), (0x3400, 0x4DBF))
+UNSPACED += ((0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x3FFFF))
+BETWEEN, IN_WORD, ALONE = 0, 1, 2
+BLOCK = 1 << 18
 
 
-@functools.lru_cache(2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd factor and of its inverse, both modulo 2**64."""
-    up = np.full(size, FACTOR, np.uint64)
-    down = np.full(size, pow(FACTOR, -1, 2**64), np.uint64)
-    up[0] = down[0] = 1
-    return np.cumprod(up), np.cumprod(down)
+@functools.cache
+def _kinds() -> np.ndarray:
+    """For each code point, whether it stands between words, in one, or is one by itself."""
+    kinds = np.fromiter((unicodedata.category(chr(c))[0] in "LMN" for c in range(0x110000)), np.uint8, 0x110000)
+    for first, last in UNSPACED:
+        kinds[first : last + 1] *= ALONE
+    return kinds
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word, and the number of words in each text.
 
-    Words are runs of letters and digits in lower case; all characters beyond ASCII belong to words.
+    Words are runs of letters, marks and digits in lower case, or single characters in scripts without spaces.
     """
-    data, starts, _ = flat(pc.utf8_lower(texts), 1, 32)
-    word = IS_WORD[data]
-    first = np.flatnonzero(word[1:] & ~word[:-1]) + 1
-    after = np.flatnonzero(word[:-1] & ~word[1:]) + 1
-    up, down = _powers(1 << max(16, int(data.size).bit_length()))
-    sums = np.append(np.uint64(0), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: data.size]))
-    hashes = mix((sums[after] - sums[first]) * down[first])
-    return hashes, np.diff(np.append(np.searchsorted(first, starts), first.size))
+    strings = pc.utf8_lower(texts.fill_null("")).to_pylist()
+    ends = np.cumsum([len(s) + 1 for s in strings])
+    joined, kinds = "\n".join(strings), _kinds()
+    hashes, starts = [np.zeros(1, np.uint64)], []  # the first takes what stands before any word: nothing
+    before, start = BETWEEN, 0
+    for offset in range(0, len(joined), BLOCK):
+        points = np.frombuffer(joined[offset : offset + BLOCK].encode("utf-32-le"), "<u4")
+        kind = kinds[points]
+        first = kind == IN_WORD
+        first[1:] &= kind[:-1] != IN_WORD
+        first[0] &= before != IN_WORD
+        first |= kind == ALONE
+        at = np.flatnonzero(first)
+        place = np.arange(offset, offset + points.size)
+        begun = np.maximum.accumulate(np.where(first, place, start))
+        terms = mix(points | (place - begun).astype(np.uint64) << np.uint64(21)) * (kind != BETWEEN)
+        hashes[-1][-1:] += terms[: at[0] if at.size else None].sum()  # a word may go on from the last block
+        if at.size:
+            hashes.append(np.add.reduceat(terms, at))
+            starts.append(at + offset)
+        before, start = kind[-1], begun[-1]
+    starts = np.concatenate(starts) if starts else np.zeros(0, np.int64)
+    return mix(np.concatenate(hashes)[1:]), np.diff(np.searchsorted(starts, ends), prepend=0)
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

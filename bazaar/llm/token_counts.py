@@ -13,6 +13,7 @@ import functools
 from itertools import accumulate
 
 import pyarrow as pa
+import regex
 from pyspark.sql import functions as F
 
 from bazaar.llm.word_vocabulary import WordVocabulary, chunks, word_vocabulary
@@ -65,7 +66,7 @@ class PrefixCounter:
         for start in range(max(0, stop - self._longest), stop):
             token = self.vocabulary.ids.get(letters[start:stop] + end)
             if token is not None and self._is_own_encoding(token):
-                if start == 0 or self._apart(states[start][1], token):
+                if states[start][1] == NONE or self._apart(states[start][1], token):
                     return states[start][0] + 1, token
         raise ValueError(f"no token ends {letters[:stop]!r}")
 
@@ -95,17 +96,49 @@ class PrefixCounter:
     def count(self, text: str) -> int:
         return sum(map(self.count_chunk, chunks(text)))
 
+    def _word_prefixes(self, text: str, word: str) -> list[int]:
+        """Tokens of ``text[:i]`` for every i from 1, for a text that is one word in normal form."""
+        v, out, done = self.vocabulary, [], 0
+        states = self._states(word)
+        for letter in regex.findall(r"\X", text):  # with its marks, as they may melt into one character
+            for i in range(1, len(letter) + 1):
+                end = "".join(v.words(letter[:i]))
+                if word.startswith(end, done):
+                    out.append(self._last(word, states, done + len(end), v.end)[0])
+                    continue
+                first = max(0, done - self._longest)
+                letters, near = word[first:done] + end, states[first : done + 1]
+                for stop in range(len(near), len(letters)):
+                    near.append(self._last(letters, near, stop))
+                out.append(self._last(letters, near, len(letters), v.end)[0])
+            done += len(end)
+        return out
+
+    def _part_prefixes(self, part: str) -> list[int]:
+        """Tokens of ``part[:i]`` for every i from 1, for a text without special tokens."""
+        v, counts, before = self.vocabulary, [], 0
+        for text, words in v.placed_words(part):
+            # A part of a short word with other signs than letters may be split in another way.
+            if (text.isalpha() or len(text) > SHARED) and len(words) == 1 and v.words(text) == words:
+                own = self._word_prefixes(text, words[0])
+            else:
+                own = [self._count_chunk(text[:i]) if words else 0 for i in range(1, len(text) + 1)]
+            counts += [before + n for n in own]
+            before += sum(map(self.count_word, words))
+        return counts
+
     def chunk_prefixes(self, chunk: str) -> list[int]:
         """Tokens of ``chunk[:i]`` for every i from 0."""
-        v = self.vocabulary
-        plain = chunk.isascii() and "'" not in chunk and "<|" not in chunk
-        if not plain:  # cutting it can change how it is split into words
-            return [self._count_chunk(chunk[:i]) for i in range(len(chunk) + 1)]
-        counts = [0]
-        for word in v.words(chunk):
-            before, states = counts[-1], self._states(word)
-            counts += [before + self._last(word, states, i, v.end)[0] for i in range(1, len(word) + 1)]
-        return counts if len(counts) == len(chunk) + 1 else [self._count_chunk(chunk[:i]) for i in range(len(chunk) + 1)]
+        counts, before, part = [0], 0, ""
+        for k, text in enumerate(self.vocabulary.parts(chunk)):
+            if k % 2:  # until a special token is whole, it belongs to the text before it
+                counts += [before + self._count_chunk(part + text[:i]) for i in range(1, len(text))]
+                before += self._count_chunk(part) + 1
+                counts.append(before)
+            else:
+                part = text
+                counts += [before + n for n in self._part_prefixes(part)]
+        return counts
 
     def prefixes(self, text: str) -> list[int]:
         """Tokens of ``text[:i]`` for every i from 0."""
@@ -128,8 +161,6 @@ class PrefixCounter:
         return sum(map(len, parts[:over])) + over + inside
 
 
-
-
 @functools.cache
 def counter(path: str) -> PrefixCounter:
     return PrefixCounter(word_vocabulary(path))

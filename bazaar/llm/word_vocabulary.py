@@ -5,9 +5,10 @@ from __future__ import annotations
 import functools
 import json
 import re
+import unicodedata
 
 import regex
-from tokenizers import Tokenizer
+from tokenizers import PreTokenizedString, Tokenizer
 
 
 class WordVocabulary:
@@ -30,6 +31,7 @@ class WordVocabulary:
         self._special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         tokenizer = Tokenizer.from_file(path)
         self._plain = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self._tokenizer = tokenizer
         self._normal, self._split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
 
     def words(self, text: str) -> list[str]:
@@ -38,6 +40,25 @@ class WordVocabulary:
             return self._plain.findall(text.lower())
         return [word for word, _ in self._split(self._normal(text))]
 
+    def placed_words(self, text: str) -> list[tuple[str, list[str]]]:
+        """As ``words``, with the piece of the text as given that each comes from.
+
+        Words share a piece if one character, such as a capital I with a dot, gives parts of both, or if an
+        ending such as 's would stand apart but for the accent on it.
+        """
+        cut = PreTokenizedString(text)
+        cut.normalize(self._tokenizer.normalizer.normalize)
+        self._tokenizer.pre_tokenizer.pre_tokenize(cut)
+        starts, groups, end = [], [], 0
+        for word, (start, stop), _ in cut.get_splits("original", "char"):
+            accented = text[start - 1 : start] == "'" and any(map(unicodedata.combining, text[start + 1 : start + 3]))
+            if not groups or start >= end and not accented:
+                starts.append(start if groups else 0)
+                groups.append([])
+            groups[-1].append(word)
+            end = stop
+        return [(text[i:j], own) for i, j, own in zip(starts or [0], [*starts[1:], len(text)], groups or [[]])]
+
     def parts(self, text: str) -> list[str]:
         """A text cut around special tokens: ordinary text at even places, special tokens at odd ones."""
         return self._special.split(text)

@@ -124,6 +124,26 @@ def test_many_copies_and_odd_rows(spark):
     assert near_duplicates(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("first, last", [(0x4E00, 0x9000), (0xE01, 0xE2E)])
+def test_scripts_without_spaces(spark, first, last):
+    """Characters of Chinese and of Thai in random order, one copy with a few others."""
+    rng = random.Random(6)
+    texts = [[chr(rng.randrange(first, last)) for _ in range(1000)] for _ in range(4)]
+    texts.append(texts[0][:500] + [chr(first)] + texts[0][501:])
+    df = spark.createDataFrame([(i, "".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = [(r["doc_id"], r["class_id"]) for r in near_duplicates(df).collect()]
+    assert groups_of(found) == [[0, 4], [1], [2], [3]]
+
+
+def test_words_longer_than_a_block():
+    """A word is the same word wherever the blocks that texts are read in end."""
+    word = "".join(random.Random(1).choices("abcdef", k=600_000))
+    own, _, count = shingles(pa.array([f"x {word} y", f"{'z' * 262_100} {word} y", "x " + word[:-1] + "! y"]))
+    assert sorted(own.tolist()) == [0, 1, 2] and count.tolist() == [1, 1, 1]
+    same = shingles(pa.array(["p q r s " + word, "- p  q r s " + " " * 262_100 + word]))
+    assert same[1][0] == same[1][1]
+
+
 def test_components(spark):
     rng = random.Random(9)
     links = [(i, i + 1) for i in range(0, 60)] + [(100, i) for i in range(101, 200)]

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -54,6 +55,33 @@ def test_counts_at_every_prefix(path, texts):
             assert own.fitting(text, budget) == max(i for i, c in enumerate(counts) if c <= budget), repr(text)
 
 
+def test_prefixes_of_mixed_scripts(path):
+    library, own = Tokenizer.from_file(path), token_counts.PrefixCounter(word_vocabulary(path))
+    rng = random.Random(2)
+    signs = ["a", "b", "'", "s", "re", "A", "L", "é", "\u0301", "が", "\u3099", "中", "!", ".", "<|endoftext|>", " ", "\n", "1", "ß", "İ", "ᄒ", "ᅡ"]
+    for text in ("".join(rng.choices(signs, k=rng.randrange(1, 40))) for _ in range(250)):
+        counts = [len(library.encode(text[:i], add_special_tokens=False).ids) for i in range(len(text) + 1)]
+        assert own.prefixes(text) == counts, repr(text)
+
+
+def test_a_long_text_without_spaces(path):
+    own, rng = token_counts.PrefixCounter(word_vocabulary(path)), random.Random(3)
+    times = []
+    for size in (5_000, 40_000):
+        text = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(size))
+        began = time.time()
+        fits = own.fitting(text, 2048)
+        times.append(time.time() - began)
+        assert own.count(text[:fits]) <= 2048 < own.count(text[: fits + 1])
+    assert times[1] < 30 * times[0]  # 8 times in proportion, 64 times if it grew with the square
+
+
+def test_empty_table(spark, path):
+    none = spark.createDataFrame([], "text string")
+    counted = none.select(token_counts.token_counts(path, 9)("text"), bpe.decode(path)(bpe.encode(path)("text")))
+    assert counted.count() == 0
+
+
 def test_columns(spark, path):
     df = spark.createDataFrame([(1, "The thing."), (2, None), (3, ""), (4, "a " * 200_000)], "doc_id long, text string")
     out = df.select(
