@@ -1,9 +1,7 @@
 """Data-quality checks.
 
 A check is a DataFrame of the rows (or values) that fail it, so it runs on executors and can be
-stored or counted like any other result. Column-level checks of one table are folded into one
-aggregate with ``count_if`` per column, so a suite costs one scan per table rather than one per
-test. A NULL value passes every check except ``not_null`` (and composite keys, where NULL parts
+stored or counted like any other result. A NULL value passes every check except ``not_null`` (and composite keys, where NULL parts
 group together).
 """
 
@@ -13,7 +11,8 @@ import datetime as _dt
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -486,27 +485,26 @@ def declared_tests(tables: Mapping[str, DataFrame], fact: Callable[[], DataFrame
 
 
 def run_suite(spark: SparkSession, tests: list[tuple[str, str, callable]]) -> DataFrame:
-    """Status per test: pass, the test's failing severity, or error when it cannot be planned.
+    """Status per test: pass, the test's failing severity, or error when it cannot run.
 
-    Every test is a one-row aggregate; they are unioned into one job. A test whose plan fails
-    to resolve (a missing table or column) reports 'error' without stopping the others.
+    Every test is a one-row aggregate; they are unioned into one job. A test whose plan fails to resolve
+    (a missing table or column) is left out of it. If the job itself fails, the tests run one by one.
     """
-    parts = []
+    planned, report = {}, []
     for name, failing_status, build in tests:
         try:
             counted = build()
             _ = counted.schema  # resolving the schema analyses the plan, so a broken test fails here
-            parts.append(
-                counted.select(
-                    F.lit(name).alias("test_name"),
-                    "failures",
-                    F.when(F.col("failures") == 0, "pass").otherwise(failing_status).alias("status"),
-                )
-            )
+            status = F.when(F.col("failures") == 0, "pass").otherwise(failing_status).alias("status")
+            planned[name] = counted.select(F.lit(name).alias("test_name"), "failures", status)
         except (AnalysisException, KeyError, ValueError):
-            parts.append(
-                spark.range(1).select(
-                    F.lit(name).alias("test_name"), F.lit(None).cast("bigint").alias("failures"), F.lit("error").alias("status")
-                )
-            )
-    return _union(parts)
+            report.append((name, None, "error"))
+    try:
+        report += map(tuple, _union(list(planned.values())).collect()) if planned else []  # a row for each test
+    except (PySparkException, Py4JJavaError):
+        for name, counted in planned.items():
+            try:
+                report.append(tuple(counted.first()))
+            except (PySparkException, Py4JJavaError):
+                report.append((name, None, "error"))
+    return spark.createDataFrame(report, "test_name string, failures bigint, status string")

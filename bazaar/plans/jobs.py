@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.operators import analytics, quality, reports, staging, warehouse
+from bazaar.operators import analytics, mart_quality, quality, reports, staging, warehouse
 from bazaar.operators.marts import churn as churn_mart
 from bazaar.operators.marts import cohorts, executive, performance, sales
-from bazaar.plans import build
+from bazaar.plans import build, marts
 from bazaar.plans.star import Star
 from bazaar.session import work_dir
 from bazaar.sources import landing, storage
@@ -434,6 +434,18 @@ def build_warehouse(spark: SparkSession, base_dir: str, folder: str | None = Non
     return build.build_warehouse(spark, RawTables.load(spark, base_dir), folder or work_dir(spark, "warehouse"))
 
 
+def build_marts(spark: SparkSession, base_dir: str, folder: str | None = None, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Store the star schema and all marts under ``folder`` (default: a new one under the checkpoint folder)."""
+    return marts.build_marts(spark, RawTables.load(spark, base_dir), folder or work_dir(spark, "marts"), as_of)
+
+
+def run_mart_suites(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Build the marts and run all tests declared on them."""
+    root = folder or work_dir(spark, "marts")
+    build_marts(spark, base_dir, root)
+    return mart_quality.run_tests(spark, lambda mart: marts.read_mart(spark, f"{root}/marts", mart), mart_quality.mart_tests())
+
+
 UPSERT_COLUMNS = (
     "order_id",
     "order_status",
@@ -578,38 +590,17 @@ def nightly_refresh(
     for table, df in raw.by_name().items():
         df.write.mode("overwrite").parquet(table_path(f"{root}/raw", table))
     raw = RawTables.load(spark, f"{root}/raw")
-    built = build.build_warehouse(spark, raw, f"{root}/warehouse")
-    record("build_warehouse", "pass", built.agg(F.sum("row_count")).first()[0] or 0)
-    star = Star(raw)
-    fact = build.stored_fact(spark, f"{root}/warehouse/order_fact")
-    customers = spark.read.parquet(f"{root}/warehouse/customer_dimension")
-    products = spark.read.parquet(f"{root}/warehouse/product_dimension")
-    sellers = spark.read.parquet(f"{root}/warehouse/seller_dimension")
-    daily = sales.sales_daily(fact, customers, star.items, products)
-    quarterly = cohorts.retention_quarterly(customers, fact)
-    churn = churn_mart.churn_risk(customers, fact, DEFAULT_AS_OF)
-    marts = {
-        "sales_daily": daily,
-        "sales_monthly": sales.sales_monthly(daily),
-        "customer_cohorts": cohorts.customer_cohorts(customers, fact),
-        "retention_monthly": cohorts.retention_monthly(customers, fact),
-        "retention_quarterly": quarterly,
-        "unit_economics": cohorts.unit_economics(quarterly),
-        "churn_risk": churn,
-        "product_performance": performance.product_performance(fact, star.items, products, sellers),
-        "category_performance": performance.category_performance(
-            star.raw.items, star.raw.products, star.raw.orders, star.raw.reviews
-        ),
-        "geographic_performance": performance.geographic_performance(customers, fact),
-        "executive_summary": executive.executive_summary(fact, customers, star.items, products, quarterly, churn),
+    for name, rows, _ in marts.build_marts(spark, raw, root, DEFAULT_AS_OF).collect():  # a row for each mart
+        record(f"mart:{name}", "pass", rows)
+    star = Star.stored(spark, raw, f"{root}/warehouse")
+    record("build_warehouse", "pass", star.fact.count())
+    suites = {
+        "tests": quality.run_suite(spark, quality.declared_tests(raw.by_name(), lambda: star.fact)),
+        "mart_tests": mart_quality.run_tests(spark, lambda mart: marts.read_mart(spark, f"{root}/marts", mart), mart_quality.mart_tests()),
     }
-    for name, df in marts.items():
-        path = f"{root}/marts/{name}"
-        df.write.mode("overwrite").parquet(path)
-        record(f"mart:{name}", "pass", spark.read.parquet(path).count())
-    suite = quality.run_suite(spark, quality.declared_tests(star.raw.by_name(), lambda: fact)).persist()
-    for status in ("fail", "warn", "error"):
-        n = suite.filter(F.col("status") == status).count()
-        record(f"tests:{status}", "fail" if (status == "fail" and n) else "pass", n)
-    suite.unpersist()
+    for suite, results in suites.items():
+        found = {r["status"]: r["count"] for r in results.groupBy("status").count().collect()}
+        for status in ("fail", "warn", "error"):
+            n = found.get(status, 0)
+            record(f"{suite}:{status}", "fail" if (status == "fail" and n) else "pass", n)
     return reported()

@@ -7,7 +7,7 @@ with :func:`bazaar.plans.build.build_warehouse`) when several reports read the f
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -20,12 +20,20 @@ from bazaar.sources.tables import RawTables
 @dataclass
 class Star:
     raw: RawTables
-    _cache: dict = field(default_factory=dict, repr=False)
 
     @classmethod
     def load(cls, spark: SparkSession, base_dir: str) -> "Star":
         return cls(RawTables.load(spark, base_dir))
 
+    @classmethod
+    def stored(cls, spark: SparkSession, raw: RawTables, folder: str) -> "Star":
+        """The star with the fact and dimensions as they are stored under ``folder``."""
+        star = cls(raw)
+        star.fact = spark.read.parquet(f"{folder}/order_fact").select(*warehouse.FACT_COLUMNS)
+        for name, table in (("customers", "customer"), ("products", "product"), ("sellers", "seller"), ("dates", "date")):
+            setattr(star, name, spark.read.parquet(f"{folder}/{table}_dimension"))
+        return star
+
     @cached_property
     def fact(self) -> DataFrame:
         r = self.raw
