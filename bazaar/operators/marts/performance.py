@@ -24,6 +24,7 @@ from bazaar.functions.expressions import (
     ratio,
     round_half_away,
 )
+from bazaar.operators.running import with_running_sums
 from bazaar.operators.staging import clean_products
 from bazaar.operators.warehouse import distinct_orders, distinct_reviews
 
@@ -112,11 +113,13 @@ def product_performance(
     )
     tie = [F.col("product_id").asc(), F.col("seller_state").asc_nulls_first(), F.col("seller_tier").asc_nulls_first()]
     in_cat = Window.partitionBy("month_date", "product_category")
-    in_month = Window.partitionBy("month_date")
     per_product = Window.partitionBy("product_id").orderBy(
         F.col("month_date").asc(), F.col("seller_state").asc_nulls_first(), F.col("seller_tier").asc_nulls_first()
     )
     rev, orders = F.col("total_revenue"), F.col("total_orders")
+    # A month holds every product that sold, so its ranks are made over several tasks.
+    by_revenue = [rev.desc_nulls_last(), *tie]
+    agg = with_running_sums(agg, ["month_date"], by_revenue, {"overall_revenue_rank": F.lit(1)})
     return agg.select(
         "month_date",
         F.year("month_date").alias("year"),
@@ -151,7 +154,7 @@ def product_performance(
         F.row_number()
         .over(in_cat.orderBy(F.col("avg_review_score").desc_nulls_last(), orders.desc(), *tie))
         .alias("category_rating_rank"),
-        F.row_number().over(in_month.orderBy(rev.desc_nulls_last(), *tie)).alias("overall_revenue_rank"),
+        F.col("overall_revenue_rank").cast("int").alias("overall_revenue_rank"),
         round_half_away(growth_pct(rev, F.lag(rev).over(per_product))).alias("mom_revenue_growth_pct"),
         round_half_away(growth_pct(orders, F.lag(orders).over(per_product))).alias("mom_orders_growth_pct"),
     )

@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.operators import analytics, mart_quality, quality, reports, staging, warehouse
+from bazaar.operators import (
+    analytics,
+    baskets,
+    churn_quality,
+    demand,
+    mart_quality,
+    quality,
+    reports,
+    sellers,
+    staging,
+    warehouse,
+)
 from bazaar.operators.marts import churn as churn_mart
 from bazaar.operators.marts import cohorts, executive, performance, sales
 from bazaar.plans import build, marts
@@ -412,6 +423,34 @@ def churn_model(spark: SparkSession, base_dir: str, cutoff: str = "2018-03-01")
     return analytics.churn_model(r.orders, r.customers, r.items, r.reviews, cutoff)
 
 
+def churn_model_metrics(spark: SparkSession, base_dir: str, cutoff: str = "2018-04-01") -> DataFrame:
+    r = RawTables.load(spark, base_dir)
+    return churn_quality.ranking_quality(churn_quality.account_churn(r.orders, r.customers, r.items, r.reviews, cutoff))
+
+
+def demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    r = RawTables.load(spark, base_dir)
+    return demand.demand_forecast(r.orders, r.items, r.products)
+
+
+# --- products, offers and sellers -------------------------------------------------------------
+
+
+def bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    r = RawTables.load(spark, base_dir)
+    return baskets.bought_together(r.orders, r.items)
+
+
+def cross_sell_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    r = RawTables.load(spark, base_dir)
+    return baskets.cross_sell(r.orders, r.customers, r.items)
+
+
+def seller_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
+    star = Star.load(spark, base_dir)
+    return sellers.seller_scorecard(star.fact, star.raw.items)
+
+
 # --- loading landing files --------------------------------------------------------------------
 
 

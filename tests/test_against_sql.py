@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-from bazaar.operators import quality_sql, reports_sql, warehouse_sql
+from bazaar.operators import offers_sql, quality_sql, reports_sql, warehouse_sql
 from bazaar.plans import jobs
 from tests.compare import compare
 
 CASES = {
+    "bought_together": offers_sql.BOUGHT_TOGETHER_SQL,
+    "cross_sell_recommendations": offers_sql.CROSS_SELL_SQL,
+    "seller_scorecard": offers_sql.SELLER_SCORECARD_SQL,
     "clean_orders": warehouse_sql.CLEAN_ORDERS_SQL,
     "clean_customers": warehouse_sql.CLEAN_CUSTOMERS_SQL,
     "clean_sellers": warehouse_sql.CLEAN_SELLERS_SQL,
