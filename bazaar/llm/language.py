@@ -74,7 +74,8 @@ def fit(labelled: DataFrame, docs_per_language: int = 400, max_cells: int = 1 <<
     """Learn from ``text`` and ``lang`` of a sample of about ``docs_per_language`` texts a language.
 
     The sample is drawn by a hash of the text, so the same rows give the same model. ``max_cells``
-    bounds the size of the model (contexts x bytes x languages); the most frequent contexts stay.
+    bounds the size of the model (contexts x bytes x languages); the most frequent contexts stay, and those
+    seen only once never do.
     """
     labelled = labelled.select("lang", "text").where("lang is not null and text is not null")
     sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
@@ -214,7 +215,8 @@ def held_out(doc_id: str | Column, folds: int = 5) -> Column:
 def identify(docs: DataFrame) -> DataFrame:
     """Every document with its predicted language, as a struct column ``language``.
 
-    Learns from the documents with a ``lang`` outside the held-out fold; see ``predictor``.
+    Learns from the documents with a ``lang`` outside the held-out fold; see ``predictor``. A column of
+    ``docs`` named ``language`` is replaced.
     """
     model = fit(docs.where(~held_out("doc_id")))
     return docs.withColumn("language", predictor(docs.sparkSession, model)("text"))

@@ -25,6 +25,7 @@ from bazaar.llm.perfect_hash import PerfectHash
 from bazaar.llm.storage import stored
 
 BLANKS = " \t\n\v\f\r"
+BLOCK_BYTES = 1 << 25  # of text, that a task holds at once
 
 
 def _lines(texts: pa.Array) -> tuple[pa.ListArray, pa.Array]:
@@ -136,9 +137,11 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5)
     Returns the columns of ``docs`` with the new ``text``, and ``line_report``: ``n_lines`` before,
     ``n_dropped``, and ``most_docs``, the largest number of documents that share a line of this one.
     A null or empty text has one empty line and comes back empty. A document without an id loses
-    its repeated lines. Repeated rows stay repeated.
+    its repeated lines. Repeated rows stay repeated. A column of ``docs`` named ``line_report`` is replaced.
     """
-    blocks = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    docs = docs.drop("line_report")
+    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    blocks = max(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // BLOCK_BYTES))
     index = repeated_lines(docs, blocks, min_chars, min_docs)
     by_block = docs.select(
         block_of(F.col("doc_id"), blocks).alias("block"),

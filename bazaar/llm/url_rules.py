@@ -120,8 +120,9 @@ def judge(pages: DataFrame, rules: dict[str, str], default: str = ALLOW) -> Data
 
     ``rules`` maps rules such as ``example.org/en/`` to verdicts. ``verdict`` comes from the longest
     of them that fits ``url``; else from the surest mined rule, given as ``mined_rule`` with its
-    confidence; else it is ``default``, as for a null address.
+    confidence; else it is ``default``, as for a null address. A column of ``pages`` named ``judged`` is replaced.
     """
+    pages = pages.drop("judged")
     url = F.col("url")
     host, path = host_and_path(url)
     rule, verdict = given_rule(host, path, rules)

@@ -50,3 +50,13 @@ def test_documents_without_any_label_stay(spark, scratch):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     kept = corpus_pipeline.known_language(spark, docs, scratch)
     assert {tuple(r) for r in kept.collect()} == set(rows[:2])
+
+
+def test_other_columns_keep_their_values(spark, scratch):
+    rows = [(i, f"text number {i} of the thing\nand more", "en", "kept", i, -i, [i]) for i in range(8)]
+    columns = "doc_id long, text string, lang string, line_report string, row int, language int, node array<int>"
+    docs = seen = spark.createDataFrame(rows, columns)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        seen = stage(spark, seen, scratch)
+        assert seen.schema.simpleString() == docs.schema.simpleString()
+    assert sorted(map(tuple, seen.collect())) == rows

@@ -65,3 +65,9 @@ def test_perfect_hash_is_minimal(n):
     keys = np.random.default_rng(n).integers(0, 2**64, n, np.uint64)
     found = PerfectHash(keys).places(keys)
     assert sorted(found) == list(range(n))
+
+
+def test_a_column_named_like_the_report_is_replaced(spark):
+    df = spark.createDataFrame([(1, "a\nb", 7)], "doc_id long, text string, line_report int")
+    found = drop_repeated_lines(df)
+    assert found.columns == ["doc_id", "text", "line_report"] and found.first()["line_report"]["n_lines"] == 2
