@@ -30,9 +30,10 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the long lines that others share, and with their new lengths."""
-    kept = line_dedup.drop_repeated_lines(docs)
-    n_chars = F.length("text").cast("long")
-    return kept.select(*[n_chars.alias(c) if c == "n_chars" else F.col(f"`{c}`") for c in docs.columns])
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row")
+    kept = line_dedup.drop_repeated_lines(docs.select("doc_id", "text", others))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return kept.select(*[(new[c] if c in new else F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
