@@ -47,10 +47,10 @@ def merge(symbols: list[int], merges: dict[tuple[int, int], tuple[int, int]]) ->
 class Encoder:
     """Encodes and decodes with one vocabulary. Ids travel as little-endian unsigned 32-bit bytes.
 
-    The last ``words`` different words are kept, at about 200 bytes each.
+    The last ``words`` different words are kept, at about 300 bytes each.
     """
 
-    def __init__(self, vocabulary: WordVocabulary, words: int = 1 << 20):
+    def __init__(self, vocabulary: WordVocabulary, words: int = 1 << 18):
         self.vocabulary = vocabulary
         self._packed = {i: i.to_bytes(4, "little") for i in vocabulary.strings}
         self._chunk = functools.lru_cache(1 << 18)(self._encode_chunk)
@@ -95,8 +95,7 @@ def encode(path: str):
         own = encoder(path)
         return pa.array((own.encode(t.as_py() or "") for t in texts), pa.binary())
 
-    # Marked so that several uses of the ids, such as decoding them, don't encode the text again.
-    return ids.asNondeterministic()
+    return ids
 
 
 def decode(path: str):
@@ -108,3 +107,18 @@ def decode(path: str):
         return pa.array((own.decode(x.as_py() or b"") for x in ids), pa.string())
 
     return text
+
+
+def encode_and_decode(path: str):
+    """A column function: text -> (ids, text), the ids of ``encode`` and what ``decode`` makes of them.
+
+    Decoding a column of encoded texts would encode them a second time.
+    """
+
+    @F.arrow_udf("struct<ids: binary, text: string>")
+    def both(texts: pa.Array) -> pa.Array:
+        own = encoder(path)
+        ids = [own.encode(t.as_py() or "") for t in texts]
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(map(own.decode, ids), pa.string())], ["ids", "text"])
+
+    return both

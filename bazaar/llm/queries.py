@@ -67,12 +67,12 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    path = tokenizer("word_bpe_49k.json")
-    return docs.select("doc_id", bpe.encode(path)("text").alias("ids")).select(
+    both = bpe.encode_and_decode(tokenizer("word_bpe_49k.json"))
+    return docs.select("doc_id", both("text").alias("made")).select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(path)("ids"), 256).alias("decoded_sha256"),
+        (F.octet_length("made.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("made.ids", 256).alias("ids_sha256"),
+        F.sha2("made.text", 256).alias("decoded_sha256"),
     )
 
 

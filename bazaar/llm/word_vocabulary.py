@@ -11,6 +11,11 @@ import regex
 from tokenizers import PreTokenizedString, Tokenizer
 
 
+# The letter that stands for each byte: its own where it can be printed, else the next one after the 256th.
+PRINTED = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate(sorted({*range(256)} - {*PRINTED}))}
+
+
 class WordVocabulary:
     """Tokens, merges and word rules of one ``tokenizers`` file.
 
@@ -36,8 +41,12 @@ class WordVocabulary:
 
     def words(self, text: str) -> list[str]:
         """Words of a text in normal form, each with one letter for each of its bytes."""
-        if text.isascii() and text.isprintable():  # these letters are their own bytes
-            return self._plain.findall(text.lower())
+        if text.isprintable():
+            if text.isascii():  # these letters are their own bytes
+                return self._plain.findall(text.lower())
+            if max(text) <= "ÿ":  # in normal form but for their case
+                words = self._plain.findall(text.lower())
+                return [w if w.isascii() else w.encode().decode("latin-1").translate(BYTE_LETTERS) for w in words]
         return [word for word, _ in self._split(self._normal(text))]
 
     def placed_words(self, text: str) -> list[tuple[str, list[str]]]:

@@ -90,3 +90,13 @@ def test_columns(spark, path):
     found = {r["doc_id"]: (len(r["ids"]) // 4, *r["count"], r["decoded"][:12]) for r in out.collect()}
     assert found == {1: (3, 3, 10, "the</w> thin"), 2: (0, 0, 0, ""), 3: (0, 0, 0, ""), 4: (200_000, 200_000, 200, "a</w> a</w> ")}
     assert out.limit(0).count() == 0
+    both = df.select(bpe.encode_and_decode(path)("text").alias("made")).select("made.*").collect()
+    assert sorted(map(tuple, both)) == sorted((r["ids"], r["decoded"]) for r in out.collect())
+
+
+def test_words_of_latin_letters(path):
+    own = word_vocabulary(path)
+    signs = [chr(c) for c in range(0x21, 0x100) if chr(c).isprintable()]
+    rng = random.Random(4)
+    for text in [*signs, *("".join(rng.choices(signs, k=8)) for _ in range(3000))]:
+        assert own.words(text) == [w for w, _ in own._split(own._normal(text))], repr(text)
