@@ -518,21 +518,29 @@ def _landing_inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, Data
     return read_table(spark, base_dir, "landing_files"), read_table(spark, base_dir, "load_ledger")
 
 
+def _in_two_parts(files: DataFrame) -> list[DataFrame]:
+    """Waiting files in order of arrival, the earlier half and the later. Files that arrived together stay so."""
+    arrived = F.unix_micros(F.col("arrived_at").cast("timestamp"))
+    middle = files.agg(F.percentile_approx(arrived, 0.5)).first()[0]
+    return [files.where(arrived <= middle), files.where(arrived > middle)] if middle is not None else [files]
+
+
 def current_orders_upsert(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
-    """Load all waiting landing files and keep the latest version of every order."""
+    """Load all waiting landing files, older ones first, and keep the latest version of every order."""
     wh = folder or work_dir(spark, "current-orders")
     files, ledger = _landing_inputs(spark, base_dir)
-    landing_stream.process_batch(spark, files, ledger, wh, [landing_stream.merge_current_orders])
+    for part in _in_two_parts(files):
+        landing_stream.process_batch(spark, part, ledger, wh, [landing_stream.merge_current_orders])
     return landing_stream.current_orders(spark, wh)
 
 
 def streaming_daily_sales(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
-    """Load all waiting landing files and bring daily order counts and revenue up to date."""
+    """Load all waiting landing files, older ones first, and bring daily order counts and revenue up to date."""
     wh = folder or work_dir(spark, "daily-sales")
     files, ledger = _landing_inputs(spark, base_dir)
-    landing_stream.process_batch(
-        spark, files, ledger, wh, [landing_stream.merge_current_orders, landing_stream.refresh_daily_sales]
-    )
+    steps = [landing_stream.merge_current_orders, landing_stream.refresh_daily_sales]
+    for part in _in_two_parts(files):
+        landing_stream.process_batch(spark, part, ledger, wh, steps)
     return landing_stream.daily_sales(spark, wh)
 
 

@@ -34,11 +34,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the cluster's checkpoint folder, creating a private one only when none is set.
 
     On a cluster ``spark.checkpoint.dir`` names a shared folder and is used as is; a local
-    folder is made only for single-machine runs, such as tests, where nothing is configured.
+    folder is made only for single-machine runs, such as tests, where nothing is configured. A cluster
+    without one is an error, as executors could not read each other's files.
     """
     sc = spark.sparkContext
     current = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not current:
+        if not sc._jsc.sc().isLocal():
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         current = tempfile.mkdtemp(prefix="bazaar-checkpoint-")
     sc.setCheckpointDir(current)
     return current
