@@ -172,6 +172,11 @@ def _tier(items_sold: Column, cutoffs, low: str, none: str = "no_sales") -> Colu
     return ladder(rules, none)
 
 
+def product_tier(items_sold: Column) -> Column:
+    """The sales tier of a product that sold this many items."""
+    return _tier(items_sold, PRODUCT_TIERS, "low_volume")
+
+
 def product_dimension(products_raw: DataFrame, items_raw: DataFrame, reviews_raw: DataFrame) -> DataFrame:
     """One row per product with sales totals, price range, review measures and a sales tier."""
     items = items_raw.select("order_id", "product_id", "price", "freight_value")
@@ -216,7 +221,7 @@ def product_dimension(products_raw: DataFrame, items_raw: DataFrame, reviews_raw
             F.coalesce("total_freight", F.lit(0)).cast(MONEY).alias("total_freight"),
             F.col("avg_review_score").cast("double").alias("avg_review_score"),
             F.coalesce("total_reviews", F.lit(0)).cast("bigint").alias("total_reviews"),
-            _tier(sold, PRODUCT_TIERS, "low_volume").alias("sales_tier"),
+            product_tier(sold).alias("sales_tier"),
             "has_missing_category",
             "has_missing_dimensions",
         )

@@ -27,7 +27,7 @@ from bazaar.plans import build, marts
 from bazaar.plans.star import Star
 from bazaar.session import work_dir
 from bazaar.sources import landing, storage
-from bazaar.streaming import landing_stream
+from bazaar.streaming import landing_stream, sales_marts
 from bazaar.sources.tables import RawTables, read_table, table_path
 
 # Reference date of the churn features when none is given: the day after the data's last month.
@@ -564,6 +564,19 @@ def incremental_fact_refresh(
     )
 
 
+def incremental_sales_marts(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Replay the landing batches, bringing the stored sales marts up to date after each; the monthly mart."""
+    wh = folder or work_dir(spark, "sales-marts")
+    files, ledger = _landing_inputs(spark, base_dir)
+    products = RawTables.load(spark, base_dir).products
+
+    def refresh(s: SparkSession, w: str, _loaded: DataFrame) -> None:
+        sales_marts.refresh(s, w, products)
+
+    landing_stream.replay_batches(spark, files, ledger, wh, [refresh])
+    return sales_marts.read_mart(spark, wh, sales_marts.MONTHLY).drop(sales_marts.MONTH)
+
+
 def backup_tables(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Export every raw table as gzip CSV with a header under ``<folder>/raw/<table>/``."""
     target = folder or work_dir(spark, "backup")
