@@ -62,3 +62,29 @@ SELECT seller_id, month_date, count(*) AS total_orders, sum(items) AS total_item
        avg(review_score) AS avg_review_score
 FROM of_order LEFT JOIN reviews USING (order_id) GROUP BY 1, 2
 """
+
+# Words of bad and good reviews per product category, ranked by the difference of their shares.
+COMPLAINT_WORDS_SQL = r"""
+WITH judged AS (
+  SELECT DISTINCT ON (review_id, order_id) review_id, order_id, review_score <= 2 AS bad,
+    list_distinct(regexp_extract_all(
+      strip_accents(lower(concat_ws(chr(10), review_comment_title, review_comment_message))), '[\p{L}\p{Nd}]+')) AS words
+  FROM order_reviews_raw WHERE review_score IN (1, 2, 4, 5)
+), bought AS (
+  SELECT DISTINCT order_id, coalesce(product_category_name, 'uncategorized') AS product_category
+  FROM order_items_raw JOIN products_raw USING (product_id)
+), reviews AS (
+  SELECT * FROM judged JOIN bought USING (order_id) WHERE len(words) > 0
+), totals AS (
+  SELECT product_category, count(*) FILTER (bad) AS b, count(*) FILTER (NOT bad) AS g FROM reviews GROUP BY 1
+), counts AS (
+  SELECT product_category, word, count(*) FILTER (bad) AS bad_reviews, count(*) FILTER (NOT bad) AS good_reviews
+  FROM (SELECT product_category, bad, unnest(words) AS word FROM reviews) GROUP BY 1, 2
+)
+SELECT product_category, word, bad_reviews, good_reviews,
+  coalesce(bad_reviews / nullif(b, 0), 0)::DOUBLE AS bad_share,
+  coalesce(good_reviews / nullif(g, 0), 0)::DOUBLE AS good_share,
+  row_number() OVER (PARTITION BY product_category ORDER BY
+    bad_reviews * greatest(g, 1) - good_reviews * greatest(b, 1) DESC, bad_reviews DESC, word)::INT AS complaint_rank
+FROM counts JOIN totals USING (product_category)
+"""

@@ -415,9 +415,9 @@ def cohort_revenue_curve(
 def cohort_alerts(ltv: DataFrame, mix: DataFrame, curve: DataFrame) -> DataFrame:
     """Best cohort, low-loyalty, weak-retention and high one-time alerts, and an LTV target."""
     best = ltv.agg(
-        F.min_by("cohort_month_name", F.struct(-F.col("customer_ltv"), F.col("cohort_month_name"))).alias(
-            "best_cohort"
-        ),
+        F.min_by(
+            "cohort_month_name", F.when(F.col("customer_ltv").isNotNull(), F.struct(-F.col("customer_ltv"), "cohort_month_name"))
+        ).alias("best_cohort"),
         F.max("customer_ltv").alias("best_ltv"),
         F.avg("customer_ltv").alias("avg_ltv"),
         F.lit(1).alias("_one"),

@@ -13,6 +13,7 @@ from bazaar.operators import (
     analytics,
     baskets,
     churn_quality,
+    complaints,
     demand,
     mart_quality,
     quality,
@@ -446,6 +447,11 @@ def cross_sell_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
     return baskets.cross_sell(r.orders, r.customers, r.items)
 
 
+def complaint_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    r = RawTables.load(spark, base_dir)
+    return complaints.complaint_words(r.reviews, r.items, r.products)
+
+
 def seller_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
     star = Star.load(spark, base_dir)
     return sellers.seller_scorecard(star.fact, star.raw.items)

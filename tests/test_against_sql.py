@@ -9,6 +9,7 @@ from bazaar.plans import jobs
 from tests.compare import compare
 
 CASES = {
+    "complaint_words": offers_sql.COMPLAINT_WORDS_SQL,
     "bought_together": offers_sql.BOUGHT_TOGETHER_SQL,
     "cross_sell_recommendations": offers_sql.CROSS_SELL_SQL,
     "seller_scorecard": offers_sql.SELLER_SCORECARD_SQL,
