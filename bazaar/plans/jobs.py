@@ -14,6 +14,7 @@ from bazaar.operators import (
     baskets,
     churn_quality,
     complaints,
+    delivery,
     demand,
     mart_quality,
     quality,
@@ -434,6 +435,11 @@ def demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return demand.demand_forecast(r.orders, r.items, r.products)
 
 
+def delivery_promise(spark: SparkSession, base_dir: str, cutoff: str = "2018-04-01 00:00:00") -> DataFrame:
+    r = RawTables.load(spark, base_dir)
+    return delivery.delivery_promise(r.orders, r.customers, r.items, r.sellers, cutoff)
+
+
 # --- products, offers and sellers -------------------------------------------------------------
 
 
