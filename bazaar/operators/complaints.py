@@ -20,7 +20,8 @@ def without_accents(text: Column) -> Column:
     def plain(texts: pa.Array) -> pa.Array:
         return pc.replace_substring_regex(pc.utf8_normalize(pc.utf8_lower(texts), "NFD"), r"\p{M}+", "")
 
-    return plain(text)
+    # Marked so that a filter on the words reads them and does not make them a second time.
+    return plain.asNondeterministic()(text)
 
 
 def review_words(reviews: DataFrame) -> DataFrame:
