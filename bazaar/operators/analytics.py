@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from bazaar.functions.expressions import count_if, month_start
 from bazaar.operators.staging import clean_customers
 from bazaar.operators.warehouse import known_customer_orders
+from bazaar.session import stored
 
 # Relative standard deviation of the distinct-buyer sketch (1% keeps every group within 5%).
 # Sketches of 2**14 registers: exact for small groups, within about 1% for large ones.
@@ -111,6 +112,7 @@ def customer_value_clusters(
     rfm = buyer_rfm(orders_raw, customers_raw, items_raw, as_of).select(
         "*", F.log1p("frequency").alias("_lf"), F.log1p(F.greatest(F.col("monetary"), F.lit(0.0))).alias("_lm")
     )
+    rfm = stored(rfm, "buyers")  # read by every stage of the fit and once more to assign clusters
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=["recency_days", "_lf", "_lm"], outputCol="_raw"),

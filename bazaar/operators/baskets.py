@@ -9,17 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bazaar.session import work_dir
+from bazaar.session import stored
 
 PART = 256
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def baskets(orders_raw: DataFrame, items_raw: DataFrame) -> DataFrame:
     """(order_id, product_id), each once, of all orders that weren't canceled."""
     bought = orders_raw.where("order_status <> 'canceled'").select("order_id").distinct()
@@ -75,19 +69,19 @@ def cross_sell(orders_raw: DataFrame, customers_raw: DataFrame, items_raw: DataF
     left out. People who bought the same products get the same offers, which are worked out once. As most
     people bought one product, a popular product costs one search and not one for each of its buyers.
     """
-    held = _stored(baskets(orders_raw, items_raw), "baskets")
+    held = stored(baskets(orders_raw, items_raw), "baskets")
     people = customers_raw.select("customer_id", "customer_unique_id").where("customer_unique_id IS NOT NULL")
     buyer = orders_raw.select("order_id", "customer_id").distinct().join(people, "customer_id")
-    bought = _stored(held.join(buyer, "order_id").select("customer_unique_id", "product_id").distinct(), "bought")
+    bought = stored(held.join(buyer, "order_id").select("customer_unique_id", "product_id").distinct(), "bought")
 
     # Equal sets of products have equal sums of hashes.
     set_id = F.struct(F.count("*").alias("n"), *[F.sum(F.xxhash64(F.lit(s), "product_id").cast("decimal(38,0)")).alias(f"s{s}") for s in (1, 2)])
-    sets = _stored(bought.groupBy("customer_unique_id").agg(set_id.alias("set")), "sets")
+    sets = stored(bought.groupBy("customer_unique_id").agg(set_id.alias("set")), "sets")
     models = sets.groupBy("set").agg(F.min("customer_unique_id").alias("model"))
     owned = bought.join(models, F.col("customer_unique_id") == F.col("model")).select("model", "product_id")
-    owned = _stored(owned, "model-products")
+    owned = stored(owned, "model-products")
 
-    pairs = _stored(product_pairs(held), "pairs")
+    pairs = stored(product_pairs(held), "pairs")
     a, b, n = F.col("product_a"), F.col("product_b"), F.col("orders_together")
     beside = pairs.select(a.alias("product_id"), b.alias("other"), n).unionByName(pairs.select(b.alias("product_id"), a.alias("other"), n))
     found = owned.join(beside, "product_id").select("model", "other", n.alias("n"), F.lit(False).alias("has"))
