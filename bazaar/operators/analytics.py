@@ -223,7 +223,7 @@ def churn_model(
     """
     data = churn_training_set(orders_raw, customers_raw, items_raw, reviews_raw, cutoff, horizon_days)
     bucket = F.abs(F.xxhash64("customer_unique_id", F.lit(seed))) % 1000
-    data = data.withColumn("is_test", bucket < int(test_fraction * 1000))
+    data = stored(data.withColumn("is_test", bucket < int(test_fraction * 1000)), "churn-features")
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(CHURN_FEATURES), outputCol="_raw"),
