@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from bazaar.operators.analytics import CHURN_FEATURES, churn_training_set
 from bazaar.operators.running import with_running_sums
+from bazaar.session import stored
 
 HORIZON_DAYS = 180
 LOGS = ("orders", "spend", "days_since_last", "tenure_days")
@@ -39,8 +40,8 @@ def account_churn(
         return found.withColumnRenamed("customer_unique_id", "customer_id").select("*", *logs)
 
     earlier = dt.date.fromisoformat(cutoff[:10]) - dt.timedelta(days=HORIZON_DAYS)
-    known = as_of(earlier.isoformat()).where(~held_out("customer_id"))
-    scored = as_of(cutoff[:10]).where(held_out("customer_id"))
+    known = stored(as_of(earlier.isoformat()).where(~held_out("customer_id")), "known-accounts")
+    scored = stored(as_of(cutoff[:10]).where(held_out("customer_id")), "held-out-accounts")
     if known.isEmpty():
         return scored.select("customer_id", "label", F.lit(0.5).alias("probability"))
     columns = [*CHURN_FEATURES, *[f"log_{c}" for c in LOGS]]

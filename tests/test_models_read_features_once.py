@@ -27,7 +27,7 @@ def shop(spark):
     return spark.createDataFrame(orders, RAW_SCHEMAS["orders_raw"]), customers, lines, reviews
 
 
-@pytest.mark.parametrize("model", ["clusters", "churn"])
+@pytest.mark.parametrize("model", ["clusters", "churn", "accounts"])
 def test_results_come_from_stored_features(shop, capsys, model):
     orders, customers, items, reviews = shop
     if model == "clusters":
