@@ -61,6 +61,61 @@ def bought_together(orders_raw: DataFrame, items_raw: DataFrame) -> DataFrame:
     )
 
 
+def _numbered(held: DataFrame) -> DataFrame:
+    """(product_id, product): each product with a number, the smaller the more orders hold it, then by id."""
+    orders = held.where("product_id IS NOT NULL").groupBy("product_id").agg(F.count("*").alias("orders"))
+    ordered = orders.orderBy(F.desc("orders"), "product_id").select("product_id", F.monotonically_increasing_id().alias("product"))
+    return stored(ordered, "products")
+
+
+def _best_beside(owned: DataFrame, pairs: DataFrame, k: int) -> DataFrame:
+    """(model, other, score, rank): the ``k`` products that share most orders with those each model owns.
+
+    ``owned`` holds (model, product), ``pairs`` (product_a, product_b, orders_together). Popular products
+    stand beside very many others, mostly in a single order, and very many people own one. So not all products
+    beside the owned ones are gathered:
+
+    * A model of ``size`` products has ``k`` offers of score ``floor`` if one of its products shares that many
+      orders with ``size + k - 1`` others, as it owns at most ``size - 1`` of these.
+    * Each owned product gets an allowance, ``floor - 1`` in all. What shares no more orders than that with
+      each of them scores less than ``floor``, so only products above one of the allowances are gathered.
+    * Of these, the ones that may still be among the best are looked up in the pairs left out before.
+    """
+    a, b, n = F.col("product_a"), F.col("product_b"), F.col("orders_together").alias("n")
+    beside = pairs.select(a.alias("product"), b.alias("other"), n).unionByName(pairs.select(b.alias("product"), a.alias("other"), n))
+    levels = beside.groupBy("product", "n").agg(F.collect_list("other").alias("others"))
+    down = Window.partitionBy("product").orderBy(F.desc("n"))
+    levels = stored(levels.withColumn("upto", F.sum(F.size("others")).over(down)), "beside")
+
+    sizes = owned.groupBy("model").agg(F.count("*").alias("size"))
+    reached = owned.join(sizes, "model").join(levels.select("product", "n", "upto"), "product").where(F.col("upto") >= F.col("size") + k - 1)
+    floors = reached.groupBy("model").agg((F.max("n") - 1).alias("slack"))
+    places = owned.join(sizes, "model").join(floors, "model", "left").select(
+        "model", "product", "size", F.coalesce("slack", F.lit(0)).alias("slack"),
+        F.row_number().over(Window.partitionBy("model").orderBy("product")).alias("place"),
+    )
+    extra = F.when(F.col("place") <= F.col("slack") % F.col("size"), 1).otherwise(0)
+    limits = stored(places.select("model", "product", "slack", (F.floor(F.col("slack") / F.col("size")) + extra).alias("allowed")), "allowances")
+
+    above = limits.join(levels.drop("upto"), "product").where("n > allowed")
+    above = above.select("model", F.explode("others").alias("other"), "n", "allowed", "slack", F.lit(False).alias("has"))
+    own = limits.select("model", F.col("product").alias("other"), F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("allowed"), "slack", F.lit(True).alias("has"))
+    # ``low`` is what is known of a score, ``open`` what may be missing.
+    found = above.unionByName(own).repartition("model").groupBy("model", "other").agg(
+        F.sum("n").alias("low"), (F.max("slack") - F.sum("allowed")).alias("open"), F.max("has").alias("has")
+    )
+    known = Window.partitionBy("model").orderBy(F.desc("low"))
+    last = F.nth_value("low", k).over(known.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    likely = found.where("NOT has").withColumn("last", last).where("last IS NULL OR low + open >= last")
+    likely = stored(likely.select("model", "other", "low", "open"), "candidates")
+
+    left_out = likely.where("open > 0").join(limits.where("allowed > 0").select("model", "product", "allowed"), "model")
+    rest = left_out.join(beside, ["product", "other"]).where("n <= allowed").select("model", "other", "n")
+    scores = likely.select("model", "other", F.col("low").alias("n")).unionByName(rest).groupBy("model", "other").agg(F.sum("n").alias("score"))
+    best = Window.partitionBy("model").orderBy(F.desc("score"), "other")
+    return scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+
+
 def cross_sell(orders_raw: DataFrame, customers_raw: DataFrame, items_raw: DataFrame, k: int = 5) -> DataFrame:
     """For each person the ``k`` products to offer next: what shares most orders with what they bought.
 
@@ -70,27 +125,22 @@ def cross_sell(orders_raw: DataFrame, customers_raw: DataFrame, items_raw: DataF
     people bought one product, a popular product costs one search and not one for each of its buyers.
     """
     held = stored(baskets(orders_raw, items_raw), "baskets")
+    products = _numbered(held)
+    held = held.join(products, "product_id").select("order_id", F.col("product").alias("product_id"))
     people = customers_raw.select("customer_id", "customer_unique_id").where("customer_unique_id IS NOT NULL")
-    buyer = orders_raw.select("order_id", "customer_id").distinct().join(people, "customer_id")
-    bought = stored(held.join(buyer, "order_id").select("customer_unique_id", "product_id").distinct(), "bought")
+    buyer = orders_raw.select("order_id", "customer_id").distinct().join(people, "customer_id").drop("customer_id")
+    bought = stored(held.join(buyer, "order_id").select("customer_unique_id", F.col("product_id").alias("product")).distinct(), "bought")
 
     # Equal sets of products have equal sums of hashes.
-    set_id = F.struct(F.count("*").alias("n"), *[F.sum(F.xxhash64(F.lit(s), "product_id").cast("decimal(38,0)")).alias(f"s{s}") for s in (1, 2)])
+    set_id = F.struct(F.count("*").alias("n"), *[F.sum(F.xxhash64(F.lit(s), "product").cast("decimal(38,0)")).alias(f"s{s}") for s in (1, 2)])
     sets = stored(bought.groupBy("customer_unique_id").agg(set_id.alias("set")), "sets")
-    models = sets.groupBy("set").agg(F.min("customer_unique_id").alias("model"))
-    owned = bought.join(models, F.col("customer_unique_id") == F.col("model")).select("model", "product_id")
-    owned = stored(owned, "model-products")
-
-    pairs = stored(product_pairs(held), "pairs")
-    a, b, n = F.col("product_a"), F.col("product_b"), F.col("orders_together")
-    beside = pairs.select(a.alias("product_id"), b.alias("other"), n).unionByName(pairs.select(b.alias("product_id"), a.alias("other"), n))
-    found = owned.join(beside, "product_id").select("model", "other", n.alias("n"), F.lit(False).alias("has"))
-    known = owned.select("model", F.col("product_id").alias("other"), F.lit(0).cast("long").alias("n"), F.lit(True).alias("has"))
-    scored = found.unionByName(known).groupBy("model", "other").agg(F.sum("n").alias("score"), F.max("has").alias("has")).where("NOT has")
-    popular = held.groupBy(F.col("product_id").alias("other")).agg(F.count("*").alias("orders"))
-    best = Window.partitionBy("model").orderBy(F.desc("score"), F.desc("orders"), "other")
-    offers = scored.join(popular, "other").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    models = sets.groupBy("set").agg(F.min("customer_unique_id").alias("customer_unique_id"))
+    models = stored(models.withColumn("model", F.monotonically_increasing_id()), "models")
+    owned = stored(bought.join(models, "customer_unique_id").select("model", "product"), "model-products")
+
+    offers = _best_beside(owned, stored(product_pairs(held), "pairs"), k)
+    offers = offers.join(products, F.col("other") == F.col("product")).select("model", "rank", "product_id", "score")
     return (
-        sets.join(models, "set").join(offers, "model")
-        .select("customer_unique_id", F.col("rank").cast("int").alias("recommendation_rank"), F.col("other").alias("product_id"), "score")
+        sets.join(models.select("set", "model"), "set").join(offers, "model")
+        .select("customer_unique_id", F.col("rank").cast("int").alias("recommendation_rank"), "product_id", "score")
     )

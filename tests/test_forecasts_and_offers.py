@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -13,6 +14,7 @@ from bazaar.operators import baskets
 from bazaar.operators.churn_quality import account_churn, ranking_quality
 from bazaar.operators.demand import demand_forecast
 from bazaar.operators.running import with_running_sums
+from bazaar.session import stored
 from bazaar.sources.schemas import RAW_SCHEMAS
 from bazaar.sources.tables import RawTables
 
@@ -92,3 +94,46 @@ def test_forecast_follows_sales_and_the_backtest_ignores_the_last_days(spark):
     new = demand_forecast(*sales(spark, {0: 5})).first()
     assert tuple(new)[1:] == (5, 0, 0.0, 5.0)
     assert demand_forecast(*sales(spark, {})).isEmpty()
+
+
+def _offers_by_hand(bought: dict[str, list[tuple[str, ...]]], k: int = 5) -> set[tuple]:
+    """What to offer each person, from the products of each of their orders."""
+    orders = [set(o) for held in bought.values() for o in held]
+    found = set()
+    for person, held in bought.items():
+        own = {p for o in held for p in o}
+        score = Counter(c for p in own for o in orders if p in o for c in o - own)
+        best = sorted(score, key=lambda c: (-score[c], -sum(c in o for o in orders), c))
+        found |= {(person, i, c, score[c]) for i, c in enumerate(best[:k], 1)}
+    return found
+
+
+def _offers(spark, bought):
+    ids = [(f"{person}-{i}", person, products) for person, held in bought.items() for i, products in enumerate(held)]
+    orders = spark.createDataFrame([(o, p, "delivered") for o, p, _ in ids], "order_id string, customer_id string, order_status string")
+    customers = spark.createDataFrame([(p, p) for p in bought], "customer_id string, customer_unique_id string")
+    items = spark.createDataFrame([(o, p) for o, _, products in ids for p in products], "order_id string, product_id string")
+    return {tuple(r) for r in baskets.cross_sell(orders, customers, items).collect()}
+
+
+def test_offers_are_the_best_of_all_products_bought_together(spark):
+    draw = random.Random(5)
+    popular = lambda: f"p{int(40 * draw.random() ** 3):02d}"
+    bought = {f"c{i}": [tuple({popular() for _ in range(draw.choice((1, 2, 2, 3, 9)))}) for _ in range(draw.choice((1, 1, 2, 4)))] for i in range(250)}
+    assert _offers(spark, bought) == _offers_by_hand(bought)
+
+
+def test_buyers_of_a_popular_product_do_not_each_gather_all_that_stands_beside_it(spark, monkeypatch):
+    bought = {f"a{i}": [("hub", f"once{i}")] for i in range(150)}
+    bought |= {f"b{i}": [("hub", f"often{i % 8}")] for i in range(40)}
+    bought |= {f"c{i}": [("hub",), (f"own{i}",)] for i in range(150)}
+    rows = {}
+
+    def counted(df, purpose):
+        kept = stored(df, purpose)
+        rows[purpose] = kept.count()
+        return kept
+
+    monkeypatch.setattr(baskets, "stored", counted)
+    assert _offers(spark, bought) == _offers_by_hand(bought)
+    assert rows["candidates"] < 10 * len(bought)  # of more than 150 for each
