@@ -18,6 +18,7 @@ from bazaar.functions.expressions import (
     MONEY,
     count_if,
     growth_pct,
+    is_first,
     ladder,
     month_start,
     pct,
@@ -81,7 +82,8 @@ def product_performance(
         "product_volume_cm3",
     )
     sellers = dim_seller.select("seller_id", "seller_state", "seller_tier")
-    lines = f.join(it, "order_id").join(prod, "product_id").join(sellers, "seller_id", "left")
+    # With all lines of a product in one place, its distinct counts need no shuffle of their own.
+    lines = f.join(it, "order_id").join(sellers, "seller_id", "left").repartition("product_id").join(prod, "product_id")
     sentiment = F.col("review_sentiment")
     keys = [
         "product_id",
@@ -93,16 +95,18 @@ def product_performance(
         "seller_state",
         "seller_tier",
     ]
-    agg = lines.groupBy(month_start("order_purchase_date").alias("month_date"), *keys).agg(
-        F.count_distinct("order_id").alias("total_orders"),
-        F.count_distinct("customer_id").alias("unique_customers"),
-        F.count_distinct("seller_id").alias("unique_sellers"),
+    lines = lines.withColumn("month_date", month_start("order_purchase_date"))
+    lines = lines.withColumns({f"new_{v}": is_first(v, "month_date", *keys) for v in ("order_id", "customer_id", "seller_id")})
+    agg = lines.groupBy("month_date", *keys).agg(
+        count_if(F.col("new_order_id")).alias("total_orders"),
+        count_if(F.col("new_customer_id")).alias("unique_customers"),
+        count_if(F.col("new_seller_id")).alias("unique_sellers"),
         F.sum("total_item_value").cast(MONEY).alias("total_revenue"),
         F.avg("total_item_value").cast("double").alias("avg_item_value"),
         F.sum("price").cast(MONEY).alias("total_price"),
         F.sum("freight_value").cast(MONEY).alias("total_freight"),
         F.count(F.lit(1)).alias("total_items_sold"),
-        ratio(F.count(F.lit(1)), F.count_distinct("order_id")).cast("double").alias("avg_items_per_order"),
+        ratio(F.count(F.lit(1)), count_if(F.col("new_order_id"))).cast("double").alias("avg_items_per_order"),
         F.avg("review_score").alias("avg_review_score"),
         count_if(sentiment == "positive").alias("positive_reviews"),
         count_if(sentiment == "neutral").alias("neutral_reviews"),
