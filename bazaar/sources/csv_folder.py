@@ -1,8 +1,10 @@
 """Loading a folder of CSV files, one for each raw table.
 
 ``orders.csv`` is loaded into ``orders_raw``. Spark reads the files, so they may lie in any store that it
-reaches, and ``orders.csv`` may also be a folder of part files. Quoted fields may hold line breaks, for
-which each file is read by one task, in a stream.
+reaches, and ``orders.csv`` may also be a folder of part files. Large files are read in blocks by many tasks.
+As quoted fields may hold line breaks, the quotes in each block are counted first: they tell whether the next
+one starts within a field. That needs quotes to be used as in RFC 4180. A file where they are not is read again
+by one task, in a stream.
 
 A load is all or nothing: one pass over the file counts its rows, looks for rows and values that don't fit
 the table, and takes a fingerprint. Only then is the table written. Every attempt is noted in the ledger.
@@ -12,13 +14,16 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
+from pyspark import cloudpickle
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from bazaar.sources import csv_records
 from bazaar.sources.landing import _exists, read_if_exists
 from bazaar.sources.schemas import LEDGER_SCHEMA, RAW_SCHEMAS
 from bazaar.sources.storage import store
@@ -41,11 +46,53 @@ def csv_files(spark: SparkSession, folder: str) -> dict[str, str]:
     return {name: found[name] for name in sorted(found) if name.endswith(".csv")}
 
 
+def _columns(spark: SparkSession, path: str) -> list[str]:
+    return spark.read.options(**CSV_OPTIONS).csv(path).columns
+
+
+def _text_schema(columns: list[str]) -> str:
+    return ", ".join(f"`{c}` string" for c in columns) + f", {MALFORMED} string"
+
+
+def read_in_one_task(spark: SparkSession, path: str) -> DataFrame:
+    """As :func:`read_csv`, with one task for each file. Quotes may also stand within fields without quotes."""
+    schema = _text_schema(_columns(spark, path))
+    return spark.read.options(**CSV_OPTIONS, columnNameOfCorruptRecord=MALFORMED).schema(schema).csv(path)
+
+
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """All fields of a CSV file as text, verbatim, and whether the row has too many or too few of them."""
-    columns = spark.read.options(**CSV_OPTIONS).csv(path).columns
-    schema = ", ".join(f"`{c}` string" for c in columns) + f", {MALFORMED} string"
-    return spark.read.options(**CSV_OPTIONS, columnNameOfCorruptRecord=MALFORMED).schema(schema).csv(path)
+    columns = _columns(spark, path)
+    lines = spark.read.text(path, lineSep="\n").selectExpr(
+        "xxhash64(_metadata.file_path, _metadata.file_block_start) AS key", "value",
+        "_metadata.file_path AS file", "_metadata.file_block_start AS start", "monotonically_increasing_id() AS place",
+    )
+    found = lines.groupBy("file", "start", "key").agg(
+        F.expr("sum(length(value) - length(replace(value, '\"', ''))) % 2 = 1 AS odd"),
+        F.expr("min_by(endswith(value, '\r'), place) AS cr"),
+    )
+    blocks, inside, file, cr = {}, False, None, False
+    for i, block in enumerate(found.orderBy("file", "start").collect()):  # one row a block
+        first = block["file"] != file
+        inside, file = inside and not first, block["file"]
+        blocks[block["key"]] = (i, inside, first)
+        inside, cr = inside != block["odd"], cr or (first and block["cr"])
+    cloudpickle.register_pickle_by_value(csv_records)
+    joined = lines.select("key", "value").mapInArrow(partial(csv_records.join_lines, blocks=blocks), csv_records.JOINED_SCHEMA)
+    records = joined.where("opens IS NULL").select("text")
+    if inside or any(b[1] for b in blocks.values()):
+        # At most two pieces a block: the end of one record and the start of another.
+        pieces = joined.where("opens IS NOT NULL").selectExpr("*", "sum(int(opens)) OVER (ORDER BY block, opens) AS record")
+        whole = pieces.groupBy("record").agg(F.expr("array_sort(collect_list(struct(block, opens, text))).text AS texts"))
+        records = records.union(whole.selectExpr("array_join(texts, '\n') AS text"))
+    if cr:
+        records = records.selectExpr("if(endswith(text, '\r'), left(text, length(text) - 1), text) AS text")
+    options = {k: str(v) for k, v in CSV_OPTIONS.items()} | {"lineSep": "\n", "columnNameOfCorruptRecord": MALFORMED}
+    # With each quoted part cut down to one quote, a field has either nothing else or no quote.
+    misused = r"""contains(text, '\n') AND regexp_replace(text, '"[^"]*"', '"') RLIKE '[^,"]"|"[^,"]'"""
+    parsed = records.select(F.from_csv("text", _text_schema(columns), options).alias("row"), F.expr(misused).alias("misused"))
+    malformed = F.when(F.col("misused"), "").otherwise(F.col(f"row.{MALFORMED}"))
+    return parsed.select(*[F.col(f"row.`{c}`") for c in columns], malformed.alias(MALFORMED))
 
 
 def typed(fields: DataFrame, table: str) -> DataFrame:
@@ -105,8 +152,12 @@ def load_folder(spark: SparkSession, folder: str, warehouse_dir: str, force: boo
         target = table_path(warehouse_dir, table)
         rows, hash_ = 0, None
         try:
-            fields = read_csv(spark, path)
-            n, print_ = inspect(fields, table)
+            try:
+                fields = read_csv(spark, path)
+                n, print_ = inspect(fields, table)
+            except (UnreadableFileError, PySparkException, Py4JJavaError):
+                fields = read_in_one_task(spark, path)
+                n, print_ = inspect(fields, table)
             # A table whose last write was broken off has no _SUCCESS and is loaded anew.
             if not force and known.get(table) == print_ and _exists(spark, f"{target}/_SUCCESS"):
                 status = "skipped"

@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from bazaar.sources.csv_folder import load_folder
+from bazaar.sources.csv_folder import load_folder, read_csv
 from bazaar.sources.tables import read_table
 
 SELLERS = "seller_id,seller_zip_code_prefix,seller_city,seller_state\n"
@@ -93,3 +94,27 @@ def test_write_modes(spark, scratch, load):
     assert load(mode="if_empty")["sellers.csv"] == ("sellers_raw", "skipped", 0)
     assert load(mode="append")["sellers.csv"] == ("sellers_raw", "loaded", 1)
     assert [r[0] for r in rows(spark, scratch, "sellers_raw")] == ["a", "b"]
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_a_file_is_read_in_blocks_that_may_start_within_a_field(spark, scratch, load, end):
+    cities = ["x", 'two\nlines, ""quoted""', "\n\n" + "long\n" * 100, "y\r\nz", '""\n']
+    lines = [f'{i},0{i},"{cities[i % 5]}",SP' for i in range(60)]
+    put(f"{scratch}/in", **{"sellers.csv": SELLERS.replace("\n", end) + end.join(lines) + end})
+    expected = sorted((str(i), f"0{i}", cities[i % 5].replace('""', '"'), "SP") for i in range(60))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")  # less than the longest field
+    try:
+        fields = read_csv(spark, f"{scratch}/in/sellers.csv")
+        most = fields.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+        assert most < 30
+        assert load() == {"sellers.csv": ("sellers_raw", "loaded", 60)}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(rows(spark, scratch, "sellers_raw")) == expected
+
+
+def test_quotes_within_plain_fields_are_kept(spark, scratch, load):
+    put(f"{scratch}/in", **{"sellers.csv": SELLERS + 'a,1,5" pipe,SP\nb,2,x,SP\nc,3,6" pipe,SP\n'})
+    assert load() == {"sellers.csv": ("sellers_raw", "loaded", 3)}
+    assert [r[2] for r in rows(spark, scratch, "sellers_raw")] == ['5" pipe', "x", '6" pipe']
