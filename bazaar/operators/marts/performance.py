@@ -49,10 +49,12 @@ def product_performance(
     dim_product: DataFrame,
     dim_seller: DataFrame,
     exclude_statuses: Sequence[str] = ("canceled",),
+    product_order: Column | None = None,
 ) -> DataFrame:
     """Per product, purchase month, seller state and seller tier: sales, reviews, delivery, ranks.
 
-    ``total_items_sold`` counts item lines, as each unit of a product has a line of its own.
+    ``total_items_sold`` counts item lines, as each unit of a product has a line of its own. Products that
+    are equal in rank follow each other by ``product_order``, which is their id if not given.
     """
     f = fact.filter(~F.col("order_status").isin(*exclude_statuses)).select(
         "order_id",
@@ -83,7 +85,8 @@ def product_performance(
     )
     sellers = dim_seller.select("seller_id", "seller_state", "seller_tier")
     # With all lines of a product in one place, its distinct counts need no shuffle of their own.
-    lines = f.join(it, "order_id").join(sellers, "seller_id", "left").repartition("product_id").join(prod, "product_id")
+    # Items meet the sellers first, as they have fewer columns than the fact.
+    lines = f.join(it.join(sellers, "seller_id", "left"), "order_id").repartition("product_id").join(prod, "product_id")
     sentiment = F.col("review_sentiment")
     keys = [
         "product_id",
@@ -115,12 +118,15 @@ def product_performance(
         count_if(F.col("is_on_time_delivery")).alias("on_time_deliveries"),
         count_if(F.col("is_delivered")).alias("delivered_orders"),
     )
-    tie = [F.col("product_id").asc(), F.col("seller_state").asc_nulls_first(), F.col("seller_tier").asc_nulls_first()]
+    by_id = F.col("product_id") if product_order is None else product_order
+    tie = [by_id.asc(), F.col("seller_state").asc_nulls_first(), F.col("seller_tier").asc_nulls_first()]
     in_cat = Window.partitionBy("month_date", "product_category")
     per_product = Window.partitionBy("product_id").orderBy(
         F.col("month_date").asc(), F.col("seller_state").asc_nulls_first(), F.col("seller_tier").asc_nulls_first()
     )
     rev, orders = F.col("total_revenue"), F.col("total_orders")
+    # Growth comes first, while all rows of a product are still in one place.
+    agg = agg.withColumns({"_revenue_before": F.lag(rev).over(per_product), "_orders_before": F.lag(orders).over(per_product)})
     # A month holds every product that sold, so its ranks are made over several tasks.
     by_revenue = [rev.desc_nulls_last(), *tie]
     agg = with_running_sums(agg, ["month_date"], by_revenue, {"overall_revenue_rank": F.lit(1)})
@@ -159,8 +165,8 @@ def product_performance(
         .over(in_cat.orderBy(F.col("avg_review_score").desc_nulls_last(), orders.desc(), *tie))
         .alias("category_rating_rank"),
         F.col("overall_revenue_rank").cast("int").alias("overall_revenue_rank"),
-        round_half_away(growth_pct(rev, F.lag(rev).over(per_product))).alias("mom_revenue_growth_pct"),
-        round_half_away(growth_pct(orders, F.lag(orders).over(per_product))).alias("mom_orders_growth_pct"),
+        round_half_away(growth_pct(rev, "_revenue_before")).alias("mom_revenue_growth_pct"),
+        round_half_away(growth_pct(orders, "_orders_before")).alias("mom_orders_growth_pct"),
     )
 
 

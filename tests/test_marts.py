@@ -8,7 +8,7 @@ import pytest
 
 from bazaar.operators.mart_quality import TableTest, mart_tests, run_tests
 from bazaar.operators.quality import run_suite
-from bazaar.plans import jobs
+from bazaar.plans import jobs, marts
 from bazaar.plans.marts import MARTS, build_marts, read_mart
 from bazaar.sources.schemas import RAW_SCHEMAS
 from bazaar.sources.tables import RawTables
@@ -57,6 +57,20 @@ def test_a_rebuild_replaces_all_marts_and_an_empty_one_is_stored(spark, built, s
     assert all(read_mart(spark, f"{folder}/marts", name).isEmpty() for name in MARTS)
 
 
+def test_marts_read_the_fact_by_customer_without_a_shuffle(spark, sf0001, scratch, monkeypatch):
+    plans, store = {}, marts.store_mart
+
+    def noted(df, folder, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return store(df, folder, name)
+
+    monkeypatch.setattr(marts, "store_mart", noted)
+    jobs.build_marts(spark, sf0001, scratch)
+    for name in ("customer_cohorts", "retention_monthly", "retention_quarterly", "churn_risk", "geographic_performance"):
+        shuffles = [line for line in plans[name].splitlines() if "ENSURE_REQUIREMENTS" in line]
+        assert not [line for line in shuffles if "hashpartitioning(customer_id" in line], name
+
+
 def test_a_broken_test_reports_an_error_and_the_others_run(spark):
     table = spark.createDataFrame([(1, "a"), (1, "b"), (None, "3")], "id int, text string")
     tests = [
